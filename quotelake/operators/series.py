@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.timeparts import MS_PER_DAY
+from quotelake.session import checkpointed
 
 CHUNK = "_chunk"
 HALO = "_halo"
@@ -68,7 +69,7 @@ def attach_per_key(df: DataFrame, per_key: DataFrame, keys: list[str],
     large side is not shuffled at all; above it the join shuffles and adaptive
     execution splits hot partitions.
     """
-    per_key = per_key.checkpoint(eager=True)
+    per_key = checkpointed(per_key)
     if per_key.count() <= broadcast_limit:
         per_key = F.broadcast(per_key)
     return df.join(per_key, on=keys, how=how)

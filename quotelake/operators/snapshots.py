@@ -103,7 +103,7 @@ def folder_date(path_col: str = "source_file"):
     NULL when the path lacks them."""
     parts = [F.regexp_extract(path_col, _FOLDER, i) for i in (1, 2, 3)]
     text = F.concat_ws("-", *parts)
-    return F.when(F.col(path_col).rlike(_FOLDER), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(F.col(path_col).rlike(_FOLDER), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def folder_date_mismatches(snapshots: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ machine-local temporary directory.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,11 +38,16 @@ def build_session(master: str | None = None, app_name: str = "quotelake",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: writing jobs need durable shared storage.
+    When the session names none and runs in local mode (one machine, so a
+    local folder is shared by every task), a fresh temporary folder is set.
+    On a cluster a missing setting is an error: jobs need durable shared
+    storage.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and spark.sparkContext.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="quotelake-checkpoints-")
         if found:
             spark.sparkContext.setCheckpointDir(found)
     if not found:
@@ -55,3 +61,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the checkpoint folder for one run."""
     return f"{checkpoint_dir(spark)}/quotelake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Evaluate ``df`` now and store it reliably under the checkpoint folder,
+    cutting its lineage: later stages read the stored copy, and the input is
+    not recomputed if an executor is lost."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
