@@ -10,6 +10,7 @@ they stored, read back.
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -273,3 +274,17 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, root + "/warehouse")
     return jobs.daily_run(spark, _payloads(spark, folder), _snapshots(spark, folder),
                           _history(spark, folder), root + "/market_data", wh)
+
+
+# Reference SQL ---------------------------------------------------------------
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+# Queries whose result plain SQL states exactly; the text is DuckDB SQL over
+# the four tables registered as views under their names.
+REFERENCE_SQL = sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL that states the result of query ``name``."""
+    return (_SQL_DIR / f"{name}.sql").read_text()
