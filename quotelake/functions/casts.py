@@ -41,10 +41,31 @@ def bad_instant_sql(col: str) -> str:
             f"OR try_cast({col} AS TIMESTAMP) IS NULL))")
 
 
+def _digits_sql(col: str, digits: int) -> str:
+    return f"format_string('%.{digits}g', {col})"
+
+
+def shortest_decimal_sql(col: str) -> str:
+    """A double as decimal(38,9) through its shortest round-trip decimal text.
+
+    Casting a double straight to decimal goes through the JVM's
+    ``Double.toString``, which on some runtimes prints 17 digits where 16 or
+    fewer identify the value (7.2162072492349E16 comes out as
+    72162072492348992). The text with the fewest of 15, 16 or 17 significant
+    digits that reads back as the same double is the shortest one; it is then
+    rounded half away from zero to nine places.
+    """
+    branches = " ".join(
+        f"WHEN CAST({_digits_sql(col, d)} AS DOUBLE) = {col} "
+        f"THEN CAST({_digits_sql(col, d)} AS {DECIMAL_TYPE})" for d in (15, 16))
+    return (f"CASE WHEN {col} IS NULL THEN NULL {branches} "
+            f"ELSE CAST({_digits_sql(col, 17)} AS {DECIMAL_TYPE}) END")
+
+
 def strict_decimal_sql(col: str) -> str:
     return (f"CASE WHEN {bad_number_sql(col)} THEN raise_error(concat("
             f"'value of {col} cannot be staged as {DECIMAL_TYPE}: ', "
-            f"cast({col} AS STRING))) ELSE cast({col} AS {DECIMAL_TYPE}) END")
+            f"cast({col} AS STRING))) ELSE {shortest_decimal_sql(col)} END")
 
 
 def strict_date_sql(col: str) -> str:

@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+_WIDE = decimal.Context(prec=60)
+
 TABLES = ("payloads", "market_snapshots", "price_history", "watchlist")
 
 
@@ -37,7 +39,7 @@ def _norm(v):
     if isinstance(v, dt.date):
         return ("date", v.isoformat())
     if isinstance(v, decimal.Decimal):
-        return float(v)
+        return ("dec", str(v.quantize(decimal.Decimal("1e-9"), context=_WIDE)))
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (int, float, bool, str)):
