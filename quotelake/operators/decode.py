@@ -53,7 +53,9 @@ def _is_pair(e: Column) -> Column:
     return F.coalesce(F.size(_elements(e)) == 2, F.lit(False))
 
 
-def _reason(endpoint: Column, body: Column, v: Column) -> Column:
+def classify(endpoint: Column, v: Column) -> Column:
+    """Why a parsed body fails validation, or NULL when it is valid. ``v`` is
+    the body parsed with ``try_parse_json`` (NULL when it is not JSON)."""
     has_status = _is_object(v) & F.try_variant_get(v, "$.status", "variant").isNotNull()
     markets_ok = F.coalesce(F.forall(_elements(v), _is_object), F.lit(False))
     list_missing = F.lit(False)
@@ -74,7 +76,7 @@ def parse(payloads: DataFrame) -> DataFrame:
     """Distinct payloads with the parsed body ``_v`` and ``reason`` (NULL
     when the body is valid)."""
     parsed = distinct_payloads(payloads).withColumn("_v", F.try_parse_json("body"))
-    return parsed.withColumn("reason", _reason(F.col("endpoint"), F.col("body"), F.col("_v")))
+    return parsed.withColumn("reason", classify(F.col("endpoint"), F.col("_v")))
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
@@ -106,7 +108,11 @@ def decode_markets(payloads: DataFrame) -> DataFrame:
     instant as UTC ISO text, and ``year``/``month``/``day`` are the zero-padded
     parts of its UTC day, the lake's folder keys.
     """
-    good = valid(payloads, MARKETS)
+    return markets_rows(valid(payloads, MARKETS))
+
+
+def markets_rows(good: DataFrame) -> DataFrame:
+    """Decode valid markets payloads that carry their parsed body ``_v``."""
     rows = good.select("payload_id", "vs_currency", "fetched_at",
                        F.explode(_elements(F.col("_v"))).alias("_e"))
     year, month, day = date_parts(utc_day("fetched_at"))

@@ -22,6 +22,7 @@ from quotelake.plans import jobs
 from quotelake.session import new_run_dir
 from quotelake.sources import lake as L
 from quotelake.sources.warehouse import Warehouse
+from quotelake.streaming import jobs as S
 
 # Parameters the queries are defined with.
 BENCHMARK_ASSET = "veltacoin"
@@ -288,3 +289,54 @@ REFERENCE_SQL = sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
 def reference_sql(name: str) -> str:
     """DuckDB SQL that states the result of query ``name``."""
     return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+# Streaming -------------------------------------------------------------------
+
+def stream_ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Markets payloads landed by the continuous job, after it caught up."""
+    root = new_run_dir(spark, "stream-landing")
+    payloads = S.read_stream(spark, folder, S.PAYLOAD_SCHEMA, f"{T.PAYLOADS}.parquet")
+    for query in S.start_snapshot_landing(payloads, f"{root}/market_data",
+                                          f"{root}/quarantine", f"{root}/checkpoint"):
+        S.run_until_caught_up(query)
+    return jobs.landed_rows(spark, f"{root}/market_data")
+
+
+def stream_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The history after the continuous merge consumed every chart payload."""
+    root = new_run_dir(spark, "stream-merge")
+    L.init_merge_store(_history(spark, folder), f"{root}/store")
+    payloads = S.read_stream(spark, folder, S.PAYLOAD_SCHEMA, f"{T.PAYLOADS}.parquet")
+    S.run_until_caught_up(S.start_history_merge(spark, payloads, f"{root}/store",
+                                                f"{root}/checkpoint"))
+    return L.read_store(spark, f"{root}/store").select(*L.STORE_COLUMNS)
+
+
+def _history_stream(spark, folder):
+    return S.read_stream(spark, folder, S.HISTORY_SCHEMA, f"{T.PRICE_HISTORY}.parquet")
+
+
+def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-latest")
+    S.run_until_caught_up(S.start_running_table(
+        S.latest_prices(_history_stream(spark, folder)), f"{root}/latest", f"{root}/checkpoint"))
+    out = spark.read.parquet(f"{root}/latest")
+    return out.select("asset_id", "vs_currency", F.col("_latest.observed_ms").alias("latest_ms"),
+                      F.col("_latest.price").alias("price"), "n_rows")
+
+
+def stream_null_price_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-nulls")
+    S.run_until_caught_up(S.start_running_table(
+        S.null_counts(_history_stream(spark, folder)), f"{root}/counts", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/counts")
+
+
+def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars the continuous job has emitted: the days its watermark has
+    closed."""
+    root = new_run_dir(spark, "stream-bars")
+    S.run_until_caught_up(S.start_daily_bars(S.daily_bars(_history_stream(spark, folder)),
+                                             f"{root}/bars", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/bars")
