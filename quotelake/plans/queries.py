@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelake import tables as T
 from quotelake.operators import closes, decode, history, quality, reconcile, returns, snapshots
-from quotelake.operators import staging, watchlist
+from quotelake.operators import models, staging, watchlist
 from quotelake.plans import jobs
 from quotelake.session import new_run_dir
 from quotelake.sources import lake as L
@@ -340,3 +340,24 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     S.run_until_caught_up(S.start_daily_bars(S.daily_bars(_history_stream(spark, folder)),
                                              f"{root}/bars", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/bars")
+
+
+# Learned views ---------------------------------------------------------------
+
+def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """One-day-ahead volatility per series from its daily closes."""
+    return models.volatility_forecast(closes.daily_close(_history(spark, folder)), EWMA_LAMBDA)
+
+
+def price_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Price points and days that look like bad source data."""
+    return models.price_anomalies(_history(spark, folder), _snapshots(spark, folder))
+
+
+def return_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked series grouped by how alike their daily returns move."""
+    pairs = watchlist.tracked_pairs(_watchlist(spark, folder), WATCHLIST_AS_OF)
+    hist = _history(spark, folder).withColumn("_ccy", F.lower("vs_currency"))
+    tracked = hist.join(pairs.withColumnRenamed("vs_currency", "_ccy"),
+                        on=["asset_id", "_ccy"], how="left_semi").drop("_ccy")
+    return models.return_clusters(closes.daily_close(tracked))
