@@ -135,43 +135,59 @@ def snapshot_batches(payloads: DataFrame) -> DataFrame:
                        F.size(_elements(F.col("_v"))).cast("long").alias("n_rows"))
 
 
-def _points(charts: DataFrame, name: str, value: str) -> DataFrame:
-    pairs = charts.select("payload_id", F.posexplode(_elements(F.col("_v"), f"$.{name}"))
-                          .alias("pos", "_pair"))
-    return pairs.select("payload_id", "pos",
-                        F.try_variant_get("_pair", "$[0]", "long").alias("observed_ms"),
-                        F.try_variant_get("_pair", "$[1]", "double").alias(value))
+_CONTEXT = ["payload_id", "asset_id", "vs_currency", "fetched_at"]
 
 
-def _last_per_instant(points: DataFrame, value: str) -> DataFrame:
-    """Per payload and instant, the value listed last, even when NULL."""
-    last = F.max(F.struct("pos", value)).alias("_last")
-    return (points.groupBy("payload_id", "observed_ms").agg(last)
-            .select("payload_id", "observed_ms", F.col(f"_last.{value}").alias(value)))
+def _tagged_points(charts: DataFrame) -> DataFrame:
+    """Every pair of the three lists of each chart, exploded in one pass:
+    ``side`` (0 prices, 1 market caps, 2 volumes), ``pos`` (place in its
+    list), ``observed_ms`` and ``value``. Each payload also yields one marker
+    row with side -1, so a chart with empty lists is still seen."""
+    v = F.col("_v")
+
+    def tag(side: int, name: str) -> Column:
+        return F.transform(_elements(v, f"$.{name}"),
+                           lambda e, i: F.struct(F.lit(side).alias("side"), i.alias("pos"),
+                                                 e.alias("pair")))
+
+    marker = F.array(F.struct(F.lit(-1).alias("side"), F.lit(-1).alias("pos"),
+                              F.lit(None).cast("variant").alias("pair")))
+    everything = F.concat(marker, *[tag(s, n) for s, n in enumerate(CHART_LISTS)])
+    rows = charts.select(*_CONTEXT, F.explode(everything).alias("_t"))
+    return rows.select(*_CONTEXT, F.col("_t.side").alias("side"), F.col("_t.pos").alias("pos"),
+                       F.try_variant_get("_t.pair", "$[0]", "long").alias("observed_ms"),
+                       F.try_variant_get("_t.pair", "$[1]", "double").alias("value"))
+
+
+def _valid_charts(payloads: DataFrame) -> DataFrame:
+    return valid(payloads, CHART).select(*_CONTEXT, "_v")
 
 
 def chart_points(payloads: DataFrame) -> DataFrame:
     """Every price point of every valid chart payload, with the market cap and
     volume listed at exactly the same millisecond.
 
-    Side lists are reduced to their last value per instant, then left-joined
-    on (payload, millisecond): a miss gives NULL, side points without a price
-    vanish and repeated price instants all survive. Keeps ``pos``, the point's
-    place in the prices list, and ``fetched_at`` for later merges.
+    All three lists are exploded together and grouped once per (payload,
+    millisecond): the prices listed there all survive, and each side list
+    contributes the value it lists last at that instant, even a NULL. No
+    price at an instant means no row; no side value means NULL. Keeps
+    ``pos``, the point's place in the prices list, and ``fetched_at`` for
+    later merges. A payload is bounded in size, so each group is small.
     """
-    charts = valid(payloads, CHART).select("payload_id", "asset_id", "vs_currency",
-                                           "fetched_at", "_v")
-    prices = _points(charts, "prices", "price")
-    caps = _last_per_instant(_points(charts, "market_caps", "market_cap"), "market_cap")
-    vols = _last_per_instant(_points(charts, "total_volumes", "volume"), "volume")
-    context = charts.select("payload_id", "asset_id", "vs_currency", "fetched_at")
-    joined = (prices.join(caps, ["payload_id", "observed_ms"], "left")
-              .join(vols, ["payload_id", "observed_ms"], "left")
-              .join(context, "payload_id", "inner"))
-    return joined.select("payload_id", "asset_id",
-                         utc_date_text_from_ms("observed_ms").alias("price_date"),
-                         "price", "market_cap", "volume", "vs_currency", "observed_ms",
-                         "pos", "fetched_at")
+    pts = _tagged_points(_valid_charts(payloads)).where(F.col("side") >= 0)
+    side = F.col("side")
+    grouped = pts.groupBy(*_CONTEXT, "observed_ms").agg(
+        F.collect_list(F.when(side == 0, F.struct("pos", F.col("value").alias("price"))))
+        .alias("_prices"),
+        F.max(F.when(side == 1, F.struct("pos", "value"))).alias("_cap"),
+        F.max(F.when(side == 2, F.struct("pos", "value"))).alias("_vol"))
+    rows = grouped.select(*_CONTEXT, "observed_ms", F.col("_cap.value").alias("market_cap"),
+                          F.col("_vol.value").alias("volume"),
+                          F.explode("_prices").alias("_p"))
+    return rows.select("payload_id", "asset_id",
+                       utc_date_text_from_ms("observed_ms").alias("price_date"),
+                       F.col("_p.price").alias("price"), "market_cap", "volume", "vs_currency",
+                       "observed_ms", F.col("_p.pos").alias("pos"), "fetched_at")
 
 
 HISTORY_COLUMNS = ["payload_id", "asset_id", "price_date", "price", "market_cap", "volume",
@@ -188,30 +204,22 @@ def chart_alignment_audit(payloads: DataFrame) -> DataFrame:
     cap or volume at the same millisecond, side instants with no price, and
     instants listed more than once within a side list.
 
-    The three lists are unioned and counted per (payload, instant) in one
-    shuffle, then rolled up per payload.
+    The three lists are exploded together, counted per (payload, instant) in
+    one shuffle, then rolled up per payload.
     """
-    charts = valid(payloads, CHART).select("payload_id", "asset_id", "vs_currency", "_v")
-    tagged = None
-    for side, name in enumerate(CHART_LISTS):
-        pts = (charts.select("payload_id", F.explode(_elements(F.col("_v"), f"$.{name}"))
-                             .alias("_pair"))
-               .select("payload_id",
-                       F.try_variant_get("_pair", "$[0]", "long").alias("observed_ms"),
-                       F.lit(side).alias("side")))
-        tagged = pts if tagged is None else tagged.unionByName(pts)
-    per_instant = tagged.groupBy("payload_id", "observed_ms").agg(
+    pts = _tagged_points(_valid_charts(payloads))
+    keys = ["payload_id", "asset_id", "vs_currency"]
+    per_instant = pts.groupBy(*keys, "observed_ms").agg(
         *[F.count_if(F.col("side") == s).alias(f"_n{s}") for s in range(3)])
     p, c, v = F.col("_n0"), F.col("_n1"), F.col("_n2")
-    per_payload = per_instant.groupBy("payload_id").agg(
-        F.sum(p).alias("n_prices"),
-        F.sum(F.when(c > 0, p).otherwise(0)).alias("n_cap_matched"),
-        F.sum(F.when(v > 0, p).otherwise(0)).alias("n_vol_matched"),
-        F.count_if((c > 0) & (p == 0)).alias("n_cap_orphans"),
-        F.count_if((v > 0) & (p == 0)).alias("n_vol_orphans"),
-        (F.count_if(c > 1) + F.count_if(v > 1)).alias("n_repeated_side"))
-    counts = ["n_prices", "n_cap_matched", "n_vol_matched", "n_cap_orphans",
-              "n_vol_orphans", "n_repeated_side"]
-    joined = charts.drop("_v").join(per_payload, "payload_id", "left")
-    return joined.select("payload_id", "asset_id", "vs_currency",
-                         *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in counts])
+    counts = {
+        "n_prices": F.sum(p),
+        "n_cap_matched": F.sum(F.when(c > 0, p).otherwise(0)),
+        "n_vol_matched": F.sum(F.when(v > 0, p).otherwise(0)),
+        "n_cap_orphans": F.count_if((c > 0) & (p == 0)),
+        "n_vol_orphans": F.count_if((v > 0) & (p == 0)),
+        "n_repeated_side": F.count_if(c > 1) + F.count_if(v > 1),
+    }
+    per_payload = per_instant.groupBy(*keys).agg(
+        *[agg.alias(name) for name, agg in counts.items()])
+    return per_payload.select(*keys, *[F.col(n).cast("long").alias(n) for n in counts])
