@@ -72,11 +72,22 @@ def classify(endpoint: Column, v: Column) -> Column:
             .when((endpoint == CHART) & list_bad, F.lit(WRONG_SHAPE)))
 
 
+def with_parsed_body(payloads: DataFrame) -> DataFrame:
+    """Add ``_v``, the body parsed once, and ``reason`` (NULL when valid).
+
+    The parse is produced by a generator rather than a projection: filters on
+    ``reason`` then stay above it, instead of being pushed down with the
+    parse inlined into every reference (a body can be hundreds of kB).
+    """
+    parsed = payloads.select(
+        "*", F.inline(F.array(F.struct(F.try_parse_json("body").alias("_v")))))
+    return parsed.withColumn("reason", classify(F.col("endpoint"), F.col("_v")))
+
+
 def parse(payloads: DataFrame) -> DataFrame:
     """Distinct payloads with the parsed body ``_v`` and ``reason`` (NULL
     when the body is valid)."""
-    parsed = distinct_payloads(payloads).withColumn("_v", F.try_parse_json("body"))
-    return parsed.withColumn("reason", classify(F.col("endpoint"), F.col("_v")))
+    return with_parsed_body(distinct_payloads(payloads))
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:

@@ -58,8 +58,7 @@ def start_snapshot_landing(payloads: DataFrame, lake: str, quarantine: str,
     invalid ones are written to ``quarantine`` with their reason.
     """
     markets = payloads.where(F.col("endpoint") == decode.MARKETS).dropDuplicates(["payload_id"])
-    parsed = (markets.withColumn("_v", F.try_parse_json("body"))
-              .withColumn("reason", decode.classify(F.col("endpoint"), F.col("_v"))))
+    parsed = decode.with_parsed_body(markets)
     good = parsed.where(F.col("reason").isNull())
     rows = decode.markets_rows(good).select(*decode.LANDED_COLUMNS)
     landing = (rows.writeStream.format("parquet").outputMode("append")
