@@ -349,6 +349,12 @@ def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.volatility_forecast(closes.daily_close(_history(spark, folder)), EWMA_LAMBDA)
 
 
+def volatility_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well one-day volatility forecasts matched the next day's move."""
+    return models.volatility_forecast_backtest(closes.daily_close(_history(spark, folder)),
+                                               EWMA_LAMBDA)
+
+
 def price_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Price points and days that look like bad source data."""
     return models.price_anomalies(_history(spark, folder), _snapshots(spark, folder))

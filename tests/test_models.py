@@ -125,3 +125,18 @@ def test_no_python_udfs_in_query_plans(spark, sf0001):
         df = getattr(queries, name)(spark, sf0001)
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, name
+
+
+def test_backtest_scores_only_past_information(spark):
+    rng = random.Random(9)
+    price, rows = 100.0, []
+    for d in range(500):
+        rows.append(_row("c", d, price))
+        price *= 1 + rng.gauss(0, 0.02)
+    out = models.volatility_forecast_backtest(
+        closes.daily_close(spark.createDataFrame(rows, SCHEMA))).first()
+    assert out.n_forecasts == 499 - 30
+    # Constant 2% daily volatility: about 68% of moves within one deviation.
+    assert 0.6 < out.ewma_within_1sd < 0.76
+    assert 0.6 < out.naive_within_1sd < 0.76
+    assert out.ewma_rmse < 2.0 and out.naive_rmse < 2.0
