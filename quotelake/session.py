@@ -14,13 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
-# splits skewed shuffle partitions at run time, and ANSI mode turns silent
+# splits skewed shuffle partitions at run time, ANSI mode turns silent
 # overflow into errors.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Streaming state (seen payload ids, running aggregates) kept in RocksDB
+    # on local disk with changelog checkpoints, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
