@@ -115,9 +115,11 @@ def chunked_frame(df: DataFrame, keys: list[str], order: list[str],
              .where(F.col("_rk") <= halo).drop("_rk"))
     # Number the tail rows along the series. The tail table holds at most
     # `halo` rows per chunk, however large the series is.
-    tails = tails.withColumn(
+    # They are stored once (a few rows per chunk), so both uses below read
+    # the same numbering and the input is not scanned again for them.
+    tails = checkpointed(tails.withColumn(
         "_tpos", F.row_number().over(Window.partitionBy(*keys).orderBy(
-            CHUNK, *[F.col(c).asc_nulls_first() for c in order])))
+            CHUNK, *[F.col(c).asc_nulls_first() for c in order]))))
     # For each chunk, how many tail rows precede it.
     per_chunk = tails.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_tn"))
     before = per_chunk.withColumn(
