@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.casts import (strict_date_sql, strict_decimal_sql,
                                        strict_instant_sql, utc_day_of_instant_sql)
 
-# Staged snapshots: reference name -> our name, with strict casts.
+# Staged snapshots: raw column (or cast) -> staged name.
 SNAPSHOT_COLUMNS = [
     ("id", "asset_id"),
     ("symbol", "ticker"),
@@ -67,3 +67,26 @@ def snapshot_view_sql(source: str) -> str:
 def history_view_sql(source: str) -> str:
     """View text for the staged history over the relation named ``source``."""
     return f"SELECT {', '.join(_select_sql(HISTORY_COLUMNS))} FROM {source}"
+
+
+def select_assets(df: DataFrame, ids, currency: str | None = None,
+                  key: str = "asset_id", currency_col: str = "vs_currency") -> DataFrame:
+    """Keep the rows of the given assets, optionally in one quote currency.
+
+    ``ids`` is a list of ids or a DataFrame with a ``key`` column; a table of
+    ids is applied as a left-semi join, so it never multiplies rows.
+    """
+    if isinstance(ids, DataFrame):
+        out = df.join(ids.select(key).distinct(), on=key, how="left_semi")
+    else:
+        out = df.where(F.col(key).isin(list(ids)))
+    if currency is not None:
+        out = out.where(F.lower(F.col(currency_col)) == currency.lower())
+    return out
+
+
+def trailing_days(df: DataFrame, as_of: str, days: int = 365,
+                  date_col: str = "price_date") -> DataFrame:
+    """Keep rows dated from ``as_of`` minus ``days`` up to ``as_of``."""
+    end = F.lit(as_of).cast("date")
+    return df.where(F.col(date_col).between(F.date_sub(end, days), end))

@@ -277,16 +277,16 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
                           _history(spark, folder), root + "/market_data", wh)
 
 
-# Reference SQL ---------------------------------------------------------------
+# Expected-result SQL -----------------------------------------------------------
 
 _SQL_DIR = Path(__file__).with_name("sql")
 
 # Queries whose result plain SQL states exactly; the text is DuckDB SQL over
 # the four tables registered as views under their names.
-REFERENCE_SQL = sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+EXPECTED_SQL = sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL that states the result of query ``name``."""
     return (_SQL_DIR / f"{name}.sql").read_text()
 

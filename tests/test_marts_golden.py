@@ -136,3 +136,13 @@ def test_shortest_text_staging(spark):
     assert row.price == Decimal("72162072492349000.000000000")
     assert row.market_cap == Decimal("1234567890123.450000000")
     assert row.volume == Decimal("0.300000000")
+
+
+def test_asset_selection_and_trailing_days(spark):
+    from quotelake.operators.staging import select_assets, trailing_days
+    hist = golden_history(spark)
+    assert select_assets(hist, ["alpha", "zero"], "brl").count() == 12
+    ids = spark.createDataFrame([("alpha",), ("alpha",)], "asset_id string")
+    assert select_assets(hist, ids).count() == 9
+    dated = hist.withColumn("price_date", F.col("price_date").cast("date"))
+    assert trailing_days(dated, "2026-01-09", 3).where("asset_id = 'alpha'").count() == 4

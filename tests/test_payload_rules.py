@@ -68,7 +68,7 @@ def _num(x):
     return None if x is None or isinstance(x, bool) else float(x)
 
 
-def reference_history(folder):
+def rule_history(folder):
     out = []
     for row in _payloads(folder):
         reason, v = _reason(row)
@@ -109,7 +109,7 @@ def test_quarantine_reasons_match(spark, folder):
 
 
 def test_backfill_rows_match(spark, folder):
-    want = [r[:8] for r in reference_history(folder)]
+    want = [r[:8] for r in rule_history(folder)]
     got = spark_rows(queries.backfill_price_history(spark, folder))
     _same(got[1], want)
 
@@ -155,7 +155,7 @@ def test_landed_snapshot_rows_match(spark, folder):
 
 def test_merge_matches_rules(spark, folder):
     history = pq.read_table(os.path.join(folder, "price_history.parquet")).to_pylist()
-    new = reference_history(folder)
+    new = rule_history(folder)
     winners = {}
     for (pid, asset, day, price, cap, vol, ccy, ms, pos, fetched) in new:
         key = (asset, ccy.lower(), ms)
