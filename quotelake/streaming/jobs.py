@@ -12,9 +12,11 @@ harmless because each sink is idempotent:
 * running aggregates keep their state in the state store and rewrite a small
   result table (one row per series) after each micro-batch.
 
-``run_until_caught_up`` drives a query with the available-now trigger: it
-processes everything present, in as many micro-batches as the source limits
-allow, then stops.
+Every ``start_*`` function takes the trigger as keyword arguments of
+``DataStreamWriter.trigger``. The default, available-now, processes
+everything present in as many micro-batches as the source limits allow and
+stops (a catch-up run, driven by ``run_until_caught_up``); a long-running
+deployment passes for example ``{"processingTime": "1 minute"}``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+CATCH_UP = {"availableNow": True}
+
 from quotelake.operators import decode
 from quotelake.sources import lake as L
 
@@ -49,7 +53,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def start_snapshot_landing(payloads: DataFrame, lake: str, quarantine: str,
-                           checkpoint: str) -> list[StreamingQuery]:
+                           checkpoint: str, trigger: dict = CATCH_UP) -> list[StreamingQuery]:
     """Land markets payloads continuously under the lake's day folders.
 
     Chart payloads are ignored. A payload id seen before, in this or an
@@ -64,17 +68,17 @@ def start_snapshot_landing(payloads: DataFrame, lake: str, quarantine: str,
     landing = (rows.writeStream.format("parquet").outputMode("append")
                .partitionBy(*L.LAKE_PARTITIONS)
                .option("checkpointLocation", f"{checkpoint}/landing")
-               .trigger(availableNow=True).start(lake))
+               .trigger(**trigger).start(lake))
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "payload_id", "endpoint", "asset_id", "vs_currency", "fetched_at", "reason")
     setting_aside = (bad.writeStream.format("parquet").outputMode("append")
                      .option("checkpointLocation", f"{checkpoint}/quarantine")
-                     .trigger(availableNow=True).start(quarantine))
+                     .trigger(**trigger).start(quarantine))
     return [landing, setting_aside]
 
 
 def start_history_merge(spark: SparkSession, payloads: DataFrame, store: str,
-                        checkpoint: str) -> StreamingQuery:
+                        checkpoint: str, trigger: dict = CATCH_UP) -> StreamingQuery:
     """Merge chart payloads into the history store micro-batch by micro-batch."""
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         L.merge_into_store(spark, decode.chart_points(batch), store)
@@ -82,7 +86,7 @@ def start_history_merge(spark: SparkSession, payloads: DataFrame, store: str,
     charts = payloads.where(F.col("endpoint") == decode.CHART)
     return (charts.writeStream.foreachBatch(merge_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def _series(history: DataFrame) -> DataFrame:
@@ -107,7 +111,8 @@ def null_counts(history: DataFrame) -> DataFrame:
         F.count_if(F.col("price") == 0).alias("n_zero_price"))
 
 
-def start_running_table(aggregate: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_running_table(aggregate: DataFrame, out: str, checkpoint: str,
+                        trigger: dict = CATCH_UP) -> StreamingQuery:
     """Keep a running aggregate's full result in ``out`` after every
     micro-batch. The result has one row per series, so rewriting it is cheap;
     state lives in the checkpoint and survives restarts."""
@@ -116,7 +121,7 @@ def start_running_table(aggregate: DataFrame, out: str, checkpoint: str) -> Stre
 
     return (aggregate.writeStream.outputMode("complete").foreachBatch(rewrite)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def daily_bars(history: DataFrame, late_by: str = "1 day") -> DataFrame:
@@ -133,7 +138,8 @@ def daily_bars(history: DataFrame, late_by: str = "1 day") -> DataFrame:
         F.count(F.lit(1)).alias("n_points"))
 
 
-def start_daily_bars(bars: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_daily_bars(bars: DataFrame, out: str, checkpoint: str,
+                     trigger: dict = CATCH_UP) -> StreamingQuery:
     rows = bars.select(
         "asset_id", "vs_currency",
         F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400)
@@ -143,4 +149,4 @@ def start_daily_bars(bars: DataFrame, out: str, checkpoint: str) -> StreamingQue
         "n_points")
     return (rows.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(out))
+            .trigger(**trigger).start(out))
