@@ -52,3 +52,15 @@ def test_chunked_window_matches_plain_window(spark, target_rows, halo):
     assert got.count() == base.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 2_000_000])
+def test_per_key_join_broadcasts_only_under_the_limit(spark, limit):
+    from quotelake.operators.series import attach_per_key
+    big = spark.range(2000).select((F.col("id") % 3).cast("string").alias("k"), "id")
+    small = spark.createDataFrame([("0", 10), ("1", 11), ("2", 12)], "k string, v int")
+    joined = attach_per_key(big, small, ["k"], broadcast_limit=limit)
+    assert joined.count() == 2000
+    assert joined.groupBy("k").agg(F.max("v")).count() == 3
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert ("broadcast" in plan.lower()) == (limit > 0)
