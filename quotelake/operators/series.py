@@ -49,7 +49,7 @@ def _series_stats(df: DataFrame, keys: list[str], day_col: str,
                   F.min(day).alias("_d0"), F.max(day).alias("_d1")))
     rows_per_day = F.col("_n") / (F.col("_d1") - F.col("_d0") + 1)
     return stats.select(
-        *keys, "_d0",
+        *keys, "_d0", (F.col("_d1") - F.col("_d0") + 1).alias("_span"),
         # Whole days per chunk; at least one.
         F.greatest(F.lit(1), F.floor(F.lit(target_rows) / rows_per_day))
         .cast("long").alias("_days_per_chunk"),
@@ -60,16 +60,18 @@ def _series_stats(df: DataFrame, keys: list[str], day_col: str,
 
 def attach_per_key(df: DataFrame, per_key: DataFrame, keys: list[str],
                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-                   how: str = "inner") -> DataFrame:
+                   how: str = "inner", stored: bool = False) -> DataFrame:
     """Join a table with one row per key onto rows that may be heavily skewed
     on that key.
 
     The per-key table is checkpointed (cutting its lineage, so it is computed
     once) and counted. Under ``broadcast_limit`` rows it is broadcast and the
     large side is not shuffled at all; above it the join shuffles and adaptive
-    execution splits hot partitions.
+    execution splits hot partitions. ``stored`` says the per-key table is
+    already checkpointed.
     """
-    per_key = checkpointed(per_key)
+    if not stored:
+        per_key = checkpointed(per_key)
     if per_key.count() <= broadcast_limit:
         per_key = F.broadcast(per_key)
     return df.join(per_key, on=keys, how=how)
@@ -89,8 +91,12 @@ def chunked_frame(df: DataFrame, keys: list[str], order: list[str],
     """
     if halo < 0:
         raise ValueError("halo must be >= 0")
-    stats = _series_stats(df, keys, day_col, target_rows)
-    with_stats = attach_per_key(df, stats, keys, broadcast_limit)
+    stats = checkpointed(_series_stats(df, keys, day_col, target_rows))
+    # Whether any series spans more than one chunk; if none does, no chunk
+    # has rows before it and the halo step is skipped.
+    split = (F.col("_span") > F.col("_days_per_chunk")) | (F.col("_pieces_per_day") > 1)
+    any_split = stats.where(split).limit(1).count() > 0
+    with_stats = attach_per_key(df, stats, keys, broadcast_limit, stored=True)
     day = F.unix_date(F.col(day_col))
     in_day = F.col(ms_col) - day.cast("long") * MS_PER_DAY
     chunked = (with_stats
@@ -100,11 +106,11 @@ def chunked_frame(df: DataFrame, keys: list[str], order: list[str],
                    F.when(F.col("_pieces_per_day") > 1,
                           F.floor(in_day * F.col("_pieces_per_day") / MS_PER_DAY))
                    .otherwise(F.lit(0)).cast("long").alias(_SUB)))
-               .drop("_d0", "_days_per_chunk", "_pieces_per_day"))
+               .drop("_d0", "_span", "_days_per_chunk", "_pieces_per_day"))
     window = Window.partitionBy(*keys, CHUNK).orderBy(
         *[F.col(c).asc_nulls_first() for c in order])
     base = chunked.withColumn(HALO, F.lit(False))
-    if halo == 0:
+    if halo == 0 or not any_split:
         return base, window
 
     # The last `halo` rows of each chunk. Spark limits each group map-side,
