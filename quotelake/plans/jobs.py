@@ -24,6 +24,7 @@ from quotelake.operators.returns import (daily_prices_from_returns, returns_of_s
                                          volatility_summary)
 from quotelake.operators.staging import history_view_sql, snapshot_view_sql
 from quotelake.sources import lake as L
+from quotelake.session import write_parallelism
 from quotelake.sources.warehouse import Warehouse
 
 
@@ -70,9 +71,10 @@ def reload_raw_tables(spark: SparkSession, snapshots: DataFrame, history: DataFr
     input row is kept. Returns one row per target with its row count.
     """
     snap = (snapshots.withColumn(SNAPSHOT_DAY, utc_day(instant("extracted_at")))
-            .repartitionByRange(SNAPSHOT_DAY, "id")
+            .repartitionByRange(write_parallelism(spark), SNAPSHOT_DAY, "id")
             .sortWithinPartitions(SNAPSHOT_DAY, "id"))
-    hist = (history.repartitionByRange("price_date", "asset_id", "observed_ms")
+    hist = (history.repartitionByRange(write_parallelism(spark), "price_date", "asset_id",
+                                       "observed_ms")
             .sortWithinPartitions("price_date", "asset_id", "observed_ms"))
     n_snap = wh.publish_table(snap, wh.raw(RAW_SNAPSHOTS), partition_by=[SNAPSHOT_DAY])
     n_hist = wh.publish_table(hist, wh.raw(RAW_HISTORY), partition_by=["price_date"])

@@ -73,3 +73,10 @@ def checkpointed(df):
     not recomputed if an executor is lost."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """How many tasks lay out a table being written: the session's shuffle
+    partition count. A fixed count keeps adaptive execution from merging the
+    layout shuffle into a single writer task when the data is small."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
