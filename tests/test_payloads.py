@@ -171,3 +171,20 @@ def test_merge_latest_payload_wins_and_reruns_change_nothing(spark, scratch):
     assert [r[2] for r in a_rows if r[6] == 1767312000000] == [111.0]
     assert len([r for r in once if r[0] == "b"]) == 2
     assert all(r[5] == "brl" for r in once)
+
+
+def test_restart_after_a_stopped_run_lands_everything_once(spark, scratch):
+    lake = os.path.join(scratch, "market_data")
+    later = FETCHED + dt.timedelta(hours=5)
+    every = payloads(spark, [markets(1, MARKETS), markets(2, MARKETS, later), markets(3, "[]")])
+    # A stopped run: one payload landed, and uncommitted task output left in
+    # the job's temporary folder (made up for the test).
+    jobs.ingest_market_snapshots(spark, payloads(spark, [markets(1, MARKETS)]), lake)
+    leftover = os.path.join(lake, "_temporary", "0", "task_0", "year=2026", "month=01",
+                            "day=02")
+    decode.decode_markets(payloads(spark, [markets(2, MARKETS, later)])).drop(
+        "year", "month", "day").coalesce(1).write.parquet(leftover)
+    jobs.ingest_market_snapshots(spark, every, lake)
+    landed = jobs.landed_rows(spark, lake)
+    assert landed.count() == 6
+    assert landed.groupBy("payload_id").count().where("count <> 3").count() == 0
