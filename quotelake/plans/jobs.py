@@ -30,6 +30,8 @@ from quotelake.sources.warehouse import Warehouse
 
 @dataclass
 class LandingResult:
+    """Rows written by one landing run, and per landed batch (payload) its
+    day folder keys and rows written."""
     rows_written: int
     batches: DataFrame
 
@@ -38,11 +40,10 @@ def ingest_market_snapshots(spark: SparkSession, payloads: DataFrame, lake: str)
     """Validate, decode and append markets payloads to the snapshot lake.
 
     Payloads already in the lake are skipped, so the job can be stopped and
-    restarted, or rerun, without landing anything twice. ``batches`` lists
-    where each valid payload goes and its row count.
+    restarted, or rerun, without landing anything twice.
     """
-    written = L.land_new_snapshots(spark, decode.decode_markets(payloads), lake)
-    return LandingResult(written, decode.snapshot_batches(payloads))
+    written, batches = L.land_new_snapshots(spark, decode.decode_markets(payloads), lake)
+    return LandingResult(written, batches)
 
 
 def backfill_price_history(payloads: DataFrame, store: str) -> int:

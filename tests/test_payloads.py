@@ -124,7 +124,10 @@ def test_landing_is_idempotent_and_appends(spark, scratch):
     both = payloads(spark, [markets(1, MARKETS), markets(2, MARKETS, later), markets(2, MARKETS,
                                                                                      later)])
     assert jobs.ingest_market_snapshots(spark, first, lake).rows_written == 3
-    assert jobs.ingest_market_snapshots(spark, both, lake).rows_written == 3
+    second = jobs.ingest_market_snapshots(spark, both, lake)
+    assert second.rows_written == 3
+    assert [(r.payload_id, r.day, r.rows_written) for r in second.batches.collect()] == [
+        (2, "02", 3)]
     assert jobs.ingest_market_snapshots(spark, both, lake).rows_written == 0
     landed = jobs.landed_rows(spark, lake)
     assert landed.count() == 6
