@@ -188,6 +188,50 @@ def benchmark_beta(closes: DataFrame, benchmark: str = "veltacoin",
             .select(*SERIES, "n_days", corr.alias("correlation"), beta.alias("beta")))
 
 
+def cap_weighted_index(raw_history: DataFrame, base: float = 100.0) -> DataFrame:
+    """A market-cap weighted index of all tracked assets per quote currency.
+
+    Each asset's daily close point is its latest priced point of the day (ties
+    to the larger price, then the larger market cap). A day's index return is
+    the average of the assets' close-to-close returns over consecutive
+    calendar days, weighted by each asset's market cap at the previous day's
+    close point; an asset whose previous close is zero or whose previous cap
+    is NULL or not positive (cap is 0 when supply is unknown) does not take
+    part that day. ``index_level`` starts from ``base`` and compounds the
+    index returns in day order; from the first day whose factor
+    ``1 + index_return`` is not positive it is NULL.
+
+    Per-series lags run over daily closes (one row per calendar day), the
+    per-day sums are two-phase aggregates, and the level is a running window
+    over one row per currency and day, so no step grows with raw volume.
+    """
+    priced = raw_history.where(F.col("price").isNotNull()).select(
+        "asset_id", F.lower("vs_currency").alias("vs_currency"),
+        strict_date("price_date").alias("day"),
+        F.struct("observed_ms", "price", "market_cap").alias("_pt"))
+    day_closes = (priced.groupBy(*SERIES, "day").agg(F.max("_pt").alias("_pt"))
+                  .select(*SERIES, "day", F.col("_pt.price").alias("close"),
+                          F.col("_pt.market_cap").alias("cap")))
+    w = _by_day()
+    lagged = day_closes.select(
+        "vs_currency", "day", "close", F.lag("day").over(w).alias("_pd"),
+        F.lag("close").over(w).alias("_pc"), F.lag("cap").over(w).alias("_wt"))
+    ok = (F.datediff("day", "_pd") == 1) & (F.col("_pc") != 0) & (F.col("_wt") > 0)
+    parts = lagged.where(ok).select(
+        "vs_currency", "day", "_wt", (F.col("close") / F.col("_pc") - 1).alias("_r"))
+    daily = parts.groupBy("vs_currency", "day").agg(
+        F.count(F.lit(1)).alias("n_assets"),
+        (F.sum(F.col("_wt") * F.col("_r")) / F.sum("_wt")).alias("index_return"))
+    so_far = (Window.partitionBy("vs_currency").orderBy("day")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    factor = 1 + F.col("index_return")
+    broken = F.max(F.when(factor > 0, 0).otherwise(1)).over(so_far)
+    growth = F.sum(F.when(factor > 0, F.log(factor))).over(so_far)
+    level = F.when(broken == 0, F.lit(base) * F.exp(growth))
+    return daily.select("vs_currency", "day", "n_assets", "index_return",
+                        level.alias("index_level"))
+
+
 def implied_fx_rates(closes: DataFrame, benchmark: str = "veltacoin",
                      base: str = "usd") -> DataFrame:
     """Units of each currency per unit of ``base``, implied by the benchmark

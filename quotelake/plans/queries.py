@@ -125,6 +125,10 @@ def benchmark_beta(spark: SparkSession, folder: str) -> DataFrame:
     return closes.benchmark_beta(closes.daily_close(_history(spark, folder)), BENCHMARK_ASSET)
 
 
+def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
+    return closes.cap_weighted_index(_history(spark, folder))
+
+
 def implied_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     hist = _history(spark, folder).where(F.col("asset_id") == BENCHMARK_ASSET)
     return closes.implied_fx_rates(closes.daily_close(hist), BENCHMARK_ASSET)
