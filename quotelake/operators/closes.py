@@ -188,6 +188,28 @@ def benchmark_beta(closes: DataFrame, benchmark: str = "veltacoin",
             .select(*SERIES, "n_days", corr.alias("correlation"), beta.alias("beta")))
 
 
+def annualised_risk_return(closes: DataFrame, periods_per_year: int = 365) -> DataFrame:
+    """Annualised return, volatility and their ratio per series.
+
+    Uses the simple returns between closes on consecutive calendar days
+    (markets trade every day, hence 365 periods a year by default): the mean
+    daily return times ``periods_per_year``, the sample standard deviation
+    times its square root, and the ratio of the two (a Sharpe ratio with a
+    zero risk-free rate), NULL when the volatility is NULL or zero. One
+    mergeable aggregate per series, computed map-side first.
+    """
+    rets = consecutive_day_returns(closes)
+    agg = rets.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg("r").alias("mean_daily_return"),
+        F.stddev_samp("r").alias("daily_volatility"))
+    annual_return = F.col("mean_daily_return") * periods_per_year
+    annual_vol = F.col("daily_volatility") * F.sqrt(F.lit(float(periods_per_year)))
+    ratio = F.when(F.col("daily_volatility") > 0, annual_return / annual_vol)
+    return agg.select(*SERIES, "n_days", "mean_daily_return", "daily_volatility",
+                      annual_return.alias("annual_return"),
+                      annual_vol.alias("annual_volatility"), ratio.alias("sharpe_ratio"))
+
+
 def cap_weighted_index(raw_history: DataFrame, base: float = 100.0) -> DataFrame:
     """A market-cap weighted index of all tracked assets per quote currency.
 

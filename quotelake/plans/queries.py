@@ -125,6 +125,10 @@ def benchmark_beta(spark: SparkSession, folder: str) -> DataFrame:
     return closes.benchmark_beta(closes.daily_close(_history(spark, folder)), BENCHMARK_ASSET)
 
 
+def annualised_risk_return(spark: SparkSession, folder: str) -> DataFrame:
+    return closes.annualised_risk_return(closes.daily_close(_history(spark, folder)))
+
+
 def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
     return closes.cap_weighted_index(_history(spark, folder))
 
