@@ -55,6 +55,34 @@ def daily_snapshot_dedup(snapshots: DataFrame) -> DataFrame:
                       F.col("_p.total_volume").alias("total_volume"), "n_batches")
 
 
+def market_cap_rank_changes(snapshots: DataFrame) -> DataFrame:
+    """Day-over-day movement of each asset's market-cap rank per currency.
+
+    Each asset, currency and UTC day is represented by the day's last
+    extraction (ties as in :func:`daily_snapshot_dedup`, then the larger
+    rank). ``previous_rank`` is the rank on the asset's previous snapshot day,
+    however far back, ``days_since_previous`` the days between the two and
+    ``rank_change`` = previous_rank - market_cap_rank, so climbing the ranking
+    is positive. Rows whose stamp cannot be read as an instant have no day and
+    are left out. The per-asset window holds one row per calendar day.
+    """
+    rows = (_with_instant(snapshots).where(F.col("_ts").isNotNull())
+            .withColumn("snapshot_date", utc_day("_ts")))
+    pick = F.max(F.struct("_ts", "source_file", "current_price", "market_cap", "total_volume",
+                          "market_cap_rank"))
+    daily = (rows.groupBy("id", F.lower("vs_currency").alias("vs_currency"), "snapshot_date")
+             .agg(pick.alias("_p"))
+             .select("id", "vs_currency", "snapshot_date",
+                     F.col("_p.market_cap_rank").alias("market_cap_rank")))
+    w = Window.partitionBy("id", "vs_currency").orderBy("snapshot_date")
+    prev_rank, prev_day = F.lag("market_cap_rank").over(w), F.lag("snapshot_date").over(w)
+    lagged = daily.withColumn("previous_rank", prev_rank).withColumn("_pd", prev_day)
+    return lagged.select(
+        "id", "vs_currency", "snapshot_date", "market_cap_rank", "previous_rank",
+        (F.col("previous_rank") - F.col("market_cap_rank")).alias("rank_change"),
+        F.datediff("snapshot_date", "_pd").alias("days_since_previous"))
+
+
 def asset_dimension(snapshots: DataFrame) -> DataFrame:
     """One descriptive row per asset id: latest ticker and name (ties to the
     larger source file, then the larger name), first and last extraction,

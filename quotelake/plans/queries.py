@@ -166,6 +166,10 @@ def asset_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.asset_dimension(_snapshots(spark, folder))
 
 
+def market_cap_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.market_cap_rank_changes(_snapshots(spark, folder))
+
+
 def market_dominance(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.market_dominance(_snapshots(spark, folder))
 
