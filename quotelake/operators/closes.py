@@ -9,6 +9,8 @@ length of the calendar), whatever the raw volume is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,9 +124,18 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
                       F.date_from_unix_date(F.col("_w.trough")).alias("trough_date"))
 
 
-# The closed form below scales terms by lambda**-j; past this many returns in
-# one series the factor would overflow a double, so the job stops instead.
-EWMA_MAX_RETURNS = 10_000
+# The closed form below scales terms by lam**-j, which must stay far below
+# double overflow. This is the largest natural log of that factor allowed:
+# e**600 is about 1e260, leaving room for squared percent returns.
+EWMA_MAX_LOG_SCALE = 600.0
+
+
+def ewma_max_returns(lam: float) -> int:
+    """Most returns per series the closed-form EWMA evaluates for ``lam``
+    (about 9,700 daily returns, 26 years, at 0.94)."""
+    if not 0.0 < lam < 1.0:
+        raise ValueError("lam must lie strictly between 0 and 1")
+    return int(EWMA_MAX_LOG_SCALE // -math.log(lam))
 
 
 def ewma_volatility(closes: DataFrame, lam: float = 0.94) -> DataFrame:
@@ -134,7 +145,8 @@ def ewma_volatility(closes: DataFrame, lam: float = 0.94) -> DataFrame:
     close. The first return seeds the variance with r**2; each later one gives
     lam * previous + (1 - lam) * r**2. The recursion is evaluated in closed
     form as lam**n * running_sum(w_j * lam**-j * r_j**2), a plain running sum
-    over the series' daily rows.
+    over the series' daily rows. A series with more than
+    :func:`ewma_max_returns` returns raises an error instead of overflowing.
     """
     prev = F.last(F.when(F.col("close") != 0, F.col("close")), ignorenulls=True).over(
         _by_day().rowsBetween(Window.unboundedPreceding, -1))
@@ -142,7 +154,7 @@ def ewma_volatility(closes: DataFrame, lam: float = 0.94) -> DataFrame:
             .withColumn("return_pct", (F.col("close") / F.col("_prev") - 1) * 100))
     j = F.row_number().over(_by_day())
     rets = rets.withColumn("_j", j)
-    guarded_j = F.when(F.col("_j") > EWMA_MAX_RETURNS, F.raise_error(F.lit(
+    guarded_j = F.when(F.col("_j") > ewma_max_returns(lam), F.raise_error(F.lit(
         "series too long for the closed-form EWMA"))).otherwise(F.col("_j")).cast("double")
     weight = F.when(F.col("_j") == 1, F.lit(1.0)).otherwise(F.lit(1.0 - lam))
     term = weight * F.pow(F.lit(lam), -guarded_j) * F.col("return_pct") * F.col("return_pct")
