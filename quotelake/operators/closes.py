@@ -266,6 +266,34 @@ def cap_weighted_index(raw_history: DataFrame, base: float = 100.0) -> DataFrame
                         level.alias("index_level"))
 
 
+def rolling_beta(closes: DataFrame, benchmark: str = "veltacoin", n: int = 90,
+                 min_days: int = 30) -> DataFrame:
+    """Correlation and beta of each series' daily returns against the
+    benchmark asset's, over the trailing ``n`` days both have returns for.
+
+    One row per series and common day once at least ``min_days`` common days
+    are in the frame. Returns are those of :func:`consecutive_day_returns`;
+    the benchmark side (one row per currency and day) is joined through the
+    size check, and the frame is a row window over one row per calendar day
+    of the series.
+    """
+    rets = consecutive_day_returns(closes)
+    bench = (rets.where(F.col("asset_id") == benchmark)
+             .select("vs_currency", "day", F.col("r").alias("_b")))
+    others = rets.where(F.col("asset_id") != benchmark)
+    pairs = attach_per_key(others, bench, ["vs_currency", "day"])
+    frame = _by_day().rowsBetween(1 - n, 0)
+    stats = pairs.select(
+        *SERIES, "day", F.count(F.lit(1)).over(frame).alias("n_days"),
+        F.covar_samp("r", "_b").over(frame).alias("_cov"),
+        F.var_samp("r").over(frame).alias("_vr"), F.var_samp("_b").over(frame).alias("_vb"))
+    corr = F.when((F.col("_vr") > 0) & (F.col("_vb") > 0),
+                  F.col("_cov") / F.sqrt(F.col("_vr") * F.col("_vb")))
+    beta = F.when(F.col("_vb") > 0, F.col("_cov") / F.col("_vb"))
+    return (stats.where(F.col("n_days") >= min_days)
+            .select(*SERIES, "day", "n_days", corr.alias("correlation"), beta.alias("beta")))
+
+
 def implied_fx_rates(closes: DataFrame, benchmark: str = "veltacoin",
                      base: str = "usd") -> DataFrame:
     """Units of each currency per unit of ``base``, implied by the benchmark

@@ -133,6 +133,10 @@ def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
     return closes.cap_weighted_index(_history(spark, folder))
 
 
+def rolling_beta_90(spark: SparkSession, folder: str) -> DataFrame:
+    return closes.rolling_beta(closes.daily_close(_history(spark, folder)), BENCHMARK_ASSET, 90)
+
+
 def implied_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     hist = _history(spark, folder).where(F.col("asset_id") == BENCHMARK_ASSET)
     return closes.implied_fx_rates(closes.daily_close(hist), BENCHMARK_ASSET)

@@ -1,4 +1,5 @@
-"""Hand-made daily closes for the annualised risk and return summary."""
+"""Hand-made daily closes for the annualised risk and return summary and the
+rolling beta against a benchmark asset."""
 
 from __future__ import annotations
 
@@ -54,3 +55,28 @@ def test_annualised_risk_return_by_hand(spark):
     for asset, want in EXPECTED.items():
         assert got[asset][0] == want[0], asset
         assert all(_same(a, b) for a, b in zip(got[asset][1:], want[1:])), (asset, got[asset])
+
+
+def test_rolling_beta_by_hand(spark):
+    # The benchmark alternates +10% and -5%; "double" moves twice as much, so
+    # its beta is 2 and its correlation 1 on every full frame. "late" starts
+    # later, so its frames hold fewer common days.
+    moves = [0.1 if i % 2 == 0 else -0.05 for i in range(12)]
+    rows, bench, double = [], 100.0, 100.0
+    for i in range(13):
+        day = (dt.date(2026, 1, 1) + dt.timedelta(days=i)).isoformat()
+        rows += [_row("bench", day, bench), _row("double", day, double)]
+        if i >= 6:
+            rows.append(_row("late", day, double))
+        if i < 12:
+            bench *= 1 + moves[i]
+            double *= 1 + 2 * moves[i]
+    out = closes.rolling_beta(spark.createDataFrame(rows, SCHEMA), "bench", n=4, min_days=3)
+    got = {(r.asset_id, r.day.day): r for r in out.collect()}
+    # Returns start on the second day; three common days first fill on day 4.
+    assert sorted(d for a, d in got if a == "double") == list(range(4, 14))
+    assert sorted(d for a, d in got if a == "late") == list(range(10, 14))
+    for r in got.values():
+        assert r.n_days == min(4, r.day.day - (1 if r.asset_id == "double" else 7))
+        assert math.isclose(r.beta, 2.0, rel_tol=1e-9)
+        assert math.isclose(r.correlation, 1.0, rel_tol=1e-9)
