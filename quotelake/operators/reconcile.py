@@ -55,19 +55,20 @@ def snapshot_24h_change_check(snapshots: DataFrame, price_history: DataFrame,
     spread over many hour buckets.
     """
     kept = kept_snapshots(snapshots).withColumn(
-        "_target", F.unix_millis("extracted_at") - DAY_MS)
-    lo = F.col("_target") - tolerance_hours * HOUR_MS
+        "_target", F.unix_micros("extracted_at") - DAY_MS * 1000)
+    # In microseconds, as the stamps are.
+    lo = F.col("_target") - tolerance_hours * HOUR_MS * 1000
     asks = kept.select("id", "vs_currency", "snapshot_date", "_target",
-                       F.explode(F.sequence(F.floor(lo / HOUR_MS),
-                                            F.floor(F.col("_target") / HOUR_MS)))
+                       F.explode(F.sequence(F.floor(lo / (HOUR_MS * 1000)),
+                                            F.floor(F.col("_target") / (HOUR_MS * 1000))))
                        .alias("_bucket"))
     points = (price_history.where(F.col("price").isNotNull())
               .select(F.col("asset_id").alias("id"), F.lower("vs_currency").alias("vs_currency"),
                       "observed_ms", "price",
                       F.floor(F.col("observed_ms") / HOUR_MS).alias("_bucket")))
     matched = (asks.join(points, on=["id", "vs_currency", "_bucket"], how="inner")
-               .where((F.col("observed_ms") <= F.col("_target"))
-                      & (F.col("observed_ms") >= F.col("_target") - tolerance_hours * HOUR_MS)))
+               .where((F.col("observed_ms") * 1000 <= F.col("_target"))
+                      & (F.col("observed_ms") * 1000 >= F.col("_target") - tolerance_hours * HOUR_MS * 1000)))
     best = matched.groupBy("id", "vs_currency", "snapshot_date").agg(
         F.max(F.struct("observed_ms", "price")).alias("_b"))
     joined = kept.join(best, on=["id", "vs_currency", "snapshot_date"], how="left")

@@ -144,11 +144,11 @@ def folder_date_mismatches(snapshots: DataFrame) -> DataFrame:
                       | F.col("folder_date").isNull())
 
 
-def approx_distinct_assets_daily(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_assets_daily(snapshots: DataFrame, lg_k: int = 14) -> DataFrame:
     """Rows and an approximate count of distinct asset ids per UTC day and
-    currency. HyperLogLog++ sketches merge map-side; ``rsd`` is the relative
-    standard deviation of the estimate."""
+    currency. The sketches merge map-side, count small groups exactly and hold
+    at most 2**``lg_k`` buckets."""
     rows = _with_instant(snapshots).withColumn("day", utc_day("_ts"))
     return rows.groupBy("day", F.lower("vs_currency").alias("vs_currency")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_assets"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(lg_k))).cast("double").alias("approx_assets"))

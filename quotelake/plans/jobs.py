@@ -42,7 +42,8 @@ def ingest_market_snapshots(spark: SparkSession, payloads: DataFrame, lake: str)
     Payloads already in the lake are skipped, so the job can be stopped and
     restarted, or rerun, without landing anything twice.
     """
-    written, batches = L.land_new_snapshots(spark, decode.decode_markets(payloads), lake)
+    written, batches = L.land_new_snapshots(
+        spark, decode.decode_markets(L.not_landed(payloads, lake)), lake)
     return LandingResult(written, batches)
 
 
@@ -122,7 +123,8 @@ def daily_run(spark: SparkSession, payloads: DataFrame, snapshots: DataFrame,
     """
     if L.read_lake(spark, lake) is None:
         L.seed_snapshot_lake(snapshots, lake)
-    L.land_new_snapshots(spark, decode.decode_markets(payloads), lake)
+    L.land_new_snapshots(
+        spark, decode.decode_markets(L.not_landed(payloads, lake)), lake)
     return refresh_warehouse(spark, L.read_lake(spark, lake), history, wh)
 
 

@@ -312,7 +312,7 @@ def expected_sql(name: str) -> str:
 def stream_ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Markets payloads landed by the continuous job, after it caught up."""
     root = new_run_dir(spark, "stream-landing")
-    payloads = S.read_stream(spark, folder, S.PAYLOAD_SCHEMA, f"{T.PAYLOADS}.parquet")
+    payloads = S.table_stream(spark, f"{folder}/{T.PAYLOADS}.parquet", S.PAYLOAD_SCHEMA)
     for query in S.start_snapshot_landing(payloads, f"{root}/market_data",
                                           f"{root}/quarantine", f"{root}/checkpoint"):
         S.run_until_caught_up(query)
@@ -323,14 +323,14 @@ def stream_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The history after the continuous merge consumed every chart payload."""
     root = new_run_dir(spark, "stream-merge")
     L.init_merge_store(_history(spark, folder), f"{root}/store")
-    payloads = S.read_stream(spark, folder, S.PAYLOAD_SCHEMA, f"{T.PAYLOADS}.parquet")
+    payloads = S.table_stream(spark, f"{folder}/{T.PAYLOADS}.parquet", S.PAYLOAD_SCHEMA)
     S.run_until_caught_up(S.start_history_merge(spark, payloads, f"{root}/store",
                                                 f"{root}/checkpoint"))
     return L.read_store(spark, f"{root}/store").select(*L.STORE_COLUMNS)
 
 
 def _history_stream(spark, folder):
-    return S.read_stream(spark, folder, S.HISTORY_SCHEMA, f"{T.PRICE_HISTORY}.parquet")
+    return S.table_stream(spark, f"{folder}/{T.PRICE_HISTORY}.parquet", S.HISTORY_SCHEMA)
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,8 @@ Every query keeps its progress in a checkpoint folder, so a stopped query
 restarts where it left off; re-running a micro-batch after a failure is
 harmless because each sink is idempotent:
 
-* snapshot landing writes through the Parquet file sink, whose commit log
-  makes each micro-batch appear exactly once; repeated payload ids are
-  dropped with streaming state;
+* snapshot landing uses the batch landing code, which skips payload ids that
+  the lake already holds;
 * the history merge upserts each micro-batch with the batch merge, which
   gives the same table when a batch is applied twice;
 * running aggregates keep their state in the state store and rewrite a small
@@ -28,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 CATCH_UP = {"availableNow": True}
 
 from quotelake.operators import decode
+from quotelake.session import checkpointed
 from quotelake.sources import lake as L
 
 PAYLOAD_SCHEMA = ("payload_id bigint, endpoint string, asset_id string, vs_currency string, "
@@ -45,6 +45,14 @@ def read_stream(spark: SparkSession, folder: str, schema: str, glob: str,
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream of one Parquet table, be it a file or a folder of part files."""
+    if L.file_names(spark, path):
+        return spark.readStream.schema(schema).parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return read_stream(spark, folder, schema, name)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -56,25 +64,26 @@ def start_snapshot_landing(payloads: DataFrame, lake: str, quarantine: str,
                            checkpoint: str, trigger: dict = CATCH_UP) -> list[StreamingQuery]:
     """Land markets payloads continuously under the lake's day folders.
 
-    Chart payloads are ignored. A payload id seen before, in this or an
-    earlier micro-batch, is dropped (the ids seen are kept as streaming
-    state). Valid bodies are decoded and appended through the file sink;
-    invalid ones are written to ``quarantine`` with their reason.
+    Chart payloads are ignored. Each micro-batch goes through the batch landing
+    code, so batch and streaming runs can alternate on one lake and a payload id
+    lands once. Invalid bodies are written to ``quarantine`` with their reason.
     """
-    markets = payloads.where(F.col("endpoint") == decode.MARKETS).dropDuplicates(["payload_id"])
-    parsed = decode.with_parsed_body(markets)
-    good = parsed.where(F.col("reason").isNull())
-    rows = decode.markets_rows(good).select(*decode.LANDED_COLUMNS)
-    landing = (rows.writeStream.format("parquet").outputMode("append")
-               .partitionBy(*L.LAKE_PARTITIONS)
-               .option("checkpointLocation", f"{checkpoint}/landing")
-               .trigger(**trigger).start(lake))
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        "payload_id", "endpoint", "asset_id", "vs_currency", "fetched_at", "reason")
-    setting_aside = (bad.writeStream.format("parquet").outputMode("append")
-                     .option("checkpointLocation", f"{checkpoint}/quarantine")
-                     .trigger(**trigger).start(quarantine))
-    return [landing, setting_aside]
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        markets = L.not_landed(batch.where(F.col("endpoint") == decode.MARKETS), lake)
+        parsed = checkpointed(decode.with_parsed_body(markets.dropDuplicates(["payload_id"])))
+        rows = decode.markets_rows(parsed.where(F.col("reason").isNull()))
+        L.land_new_snapshots(spark, rows.select(*decode.LANDED_COLUMNS), lake)
+        bad = parsed.where(F.col("reason").isNotNull()).select(
+            "payload_id", "endpoint", "asset_id", "vs_currency", "fetched_at", "reason")
+        known = L.try_read(spark, quarantine)
+        if known is not None:
+            bad = bad.join(known.select("payload_id"), "payload_id", "left_anti").select(bad.columns)
+        checkpointed(bad).write.mode("append").parquet(quarantine)
+
+    return [payloads.writeStream.foreachBatch(land)
+            .option("checkpointLocation", f"{checkpoint}/landing")
+            .trigger(**trigger).start()]
 
 
 def start_history_merge(spark: SparkSession, payloads: DataFrame, store: str,
