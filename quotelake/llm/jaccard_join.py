@@ -134,11 +134,24 @@ def _regions(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBat
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set behind each node, 40 bits of each hash: two sets of a thousand
+    shingles get one match too many with a chance of one in a million."""
     for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("node"),
-             pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())],
-            ["node", "shingles"])
+        nodes, packed = [], []
+        for node, shingles in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text"))):
+            # Rows may repeat a doc_id with another text.
+            if set_id(shingles) == node:
+                nodes.append(node)
+                packed.append(shingles.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(packed, pa.binary())],
+                                         ["node", "shingles"])
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    part = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
+    full = np.zeros((len(part), 8), np.uint8)
+    full[:, 3:] = part
+    return full.view(np.uint64).ravel()
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +159,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            both = np.sort(np.concatenate([a, b]))
+            both = np.sort(np.concatenate([_unpacked(a), _unpacked(b)]))
             shared = int((both[1:] == both[:-1]).sum())
             keep.append(100 * shared >= SHARE * (len(both) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -198,8 +210,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first = described.groupBy(F.col("set_id").alias("node")).agg(
         F.min("doc_id").alias("doc_id")).join(nodes, "node")
     sets = stored(docs.join(first, "doc_id").select("node", "text")
-                  .mapInArrow(_sets, "node long, shingles binary")
-                  .dropDuplicates(["node"]), "candidate-sets")
+                  .mapInArrow(_sets, "node long, shingles binary"), "candidate-sets")
 
     labels = nodes.select("node", F.col("node").alias("comp"))
     open_rows = shared.withColumn("comp", F.col("node"))
