@@ -35,6 +35,7 @@ from quotelake.llm.components import contract
 from quotelake.llm.storage import stored
 from quotelake.llm.words import (blocks, mix, shingle_hashes, shingle_sets, utf8,
                                  word_hashes)
+from quotelake.operators.series import attach_per_key
 
 # Two sets are linked when SHARE * |union| <= 100 * |intersection|.
 SHARE = 75
@@ -173,6 +174,10 @@ def _may_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The linked pairs. Sets in no pair are left out before the shuffle."""
+    pairs = stored(pairs, "pairs")
+    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = attach_per_key(sets, stored(used, "paired-nodes"), ["node"], stored=True)
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     return pairs.select("a", "b").join(b, "b").join(a, "a").select(
