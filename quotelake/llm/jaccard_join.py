@@ -15,8 +15,9 @@ three times:
    all ended in one component is finished, so a group of a million near copies
    costs about a million comparisons, not their square.
 3. Recursion. Regions that still hold several components are taken up again
-   with other pivots. Once the pairs left are few, all of them are compared, so that
-   no link is lost.
+   with other pivots. Once the pairs left are few, all of them are taken, so that
+   no link is lost. The number of regions that a pair shares bounds its
+   similarity; only pairs that can still be linked are compared.
 
 Documents with equal sets are one node throughout.
 """
@@ -173,6 +174,31 @@ def _may_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
     return 100 * shared >= SHARE * (n_a + n_b - shared)
 
 
+def _pairs_left(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that share a region and can be linked.
+
+    Of two sets, let the one whose last region comes first in the common order
+    be the shorter read. Every shingle that its regions have in common with the
+    other set is a region of both, so the others of its regions are missing in
+    the other set. Which one is the shorter read is not known here, so the
+    weaker of the two bounds counts.
+    """
+    other = rows.select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "comp")))
+    n, n_b, at, at_b = (F.col(c) for c in ("n", "n_b", "at", "at_b"))
+    # At any common region, at most as many shingles are shared before it as
+    # the smaller position.
+    most = F.least(at, at_b) + F.least(n - at, n_b - at_b)
+    pairs = rows.join(other, "region").where("node < node_b and comp <> comp_b").where(
+        100 * most >= SHARE * (n + n_b - most)).groupBy(
+        F.col("node").alias("a"), F.col("node_b").alias("b")).agg(
+        F.count("*").cast("int").alias("regions"), F.min("n").alias("n"), F.min("n_b").alias("n_b"),
+        F.min("at").alias("at"), F.min("at_b").alias("at_b"))
+    behind = F.ceil(F.greatest(n, n_b) * SHARE / 100).cast("int") - 1
+    most = F.least(F.col("regions") + behind, n, n_b)
+    return pairs.where(_may_link(n, at, n_b, at_b)).where(
+        100 * most >= SHARE * (n + n_b - most)).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The linked pairs. Sets in no pair are left out before the shuffle."""
     pairs = stored(pairs, "pairs")
@@ -201,14 +227,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         _describe, "doc_id long, n_shingles long, set_id long"), "shingle-sets")
     common = spark.sparkContext.broadcast(common_shingles(texts))
 
-    # Regions with a single set cannot hold a link.
+    # Regions with a single set cannot hold a link. Copies of a set in several
+    # tasks count once.
     rows = texts.mapInArrow(partial(_regions, common=common),
                             "region long, node long, n int, at int")
     region = Window.partitionBy("region")
     shared = stored(
         rows.withColumn("low", F.min("node").over(region))
         .withColumn("high", F.max("node").over(region))
-        .where("low <> high").drop("low", "high"), "regions")
+        .where("low <> high").drop("low", "high").distinct(), "regions")
     nodes = stored(shared.select("node").distinct(), "nodes")
 
     # One text for each set that shares a region.
@@ -251,12 +278,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             break
 
     if rows_left:
-        other = open_rows.select("region", *(F.col(c).alias(f"{c}_b")
-                                             for c in ("node", "n", "at", "comp")))
-        rest = open_rows.join(other, "region").where("node < node_b and comp <> comp_b").where(
-            _may_link(F.col("n"), F.col("at"), F.col("n_b"), F.col("at_b"))).select(
-            F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
-        links = _verified(rest, sets)
+        links = _verified(_pairs_left(open_rows), sets)
         by_comp = links.join(labels.select(F.col("node").alias("a"), F.col("comp").alias("ca")), "a")
         by_comp = by_comp.join(labels.select(F.col("node").alias("b"), F.col("comp").alias("cb")), "b")
         labels = contract(labels, stored(by_comp.select(
