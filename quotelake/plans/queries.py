@@ -26,6 +26,7 @@ from quotelake.streaming import jobs as S
 
 # Parameters the queries are defined with.
 BENCHMARK_ASSET = "veltacoin"
+QUOTE_CURRENCY = "brl"
 WATCHLIST_AS_OF = "2026-07-01T00:00:00Z"
 CHART_AS_OF = "2026-06-30"
 CHART_DAYS = 365
@@ -212,6 +213,11 @@ def stale_tracked_assets(spark: SparkSession, folder: str) -> DataFrame:
                                           WATCHLIST_AS_OF, STALE_AFTER_DAYS)
 
 
+def configured_asset_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlist.configured_asset_quotes(_snapshots(spark, folder), _watchlist(spark, folder),
+                                             QUOTE_CURRENCY, WATCHLIST_AS_OF)
+
+
 def price_chart_feed(spark: SparkSession, folder: str) -> DataFrame:
     return watchlist.price_chart_feed(_history(spark, folder), _watchlist(spark, folder),
                                       CHART_AS_OF, CHART_DAYS)
