@@ -31,6 +31,7 @@ WATCHLIST_AS_OF = "2026-07-01T00:00:00Z"
 CHART_AS_OF = "2026-06-30"
 CHART_DAYS = 365
 STALE_AFTER_DAYS = 2
+DAILY_RUN_HOURS = 24
 TOP_PAGE = 4
 TOP_MOVERS = 5
 EWMA_LAMBDA = 0.94
@@ -272,6 +273,11 @@ def cast_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.cast_violations(_history(spark, folder), _snapshots(spark, folder))
 
 
+def source_freshness_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_freshness(_snapshots(spark, folder), _history(spark, folder),
+                                    WATCHLIST_AS_OF, DAILY_RUN_HOURS)
+
+
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     hist = _history(spark, folder)
     rets = returns.daily_returns(hist)
