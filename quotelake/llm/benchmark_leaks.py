@@ -1,10 +1,10 @@
 """Benchmark questions that leaked into documents, also with other values.
 
-Numbers, units and names become typed placeholders, so a question with changed
-values has the same template. Every window of the benchmark templates is
-hash-joined with windows of the documents that follow each other without
-overlap: a leaked passage covers some of them whole. The words behind the
-placeholders must then map one to one, else the resemblance is chance.
+Numbers, units and names become typed placeholders, so a question with changed values has the same template. Every window of the
+documents' templates is hash-joined with every window of the benchmark's; an item
+shorter than a window is one window of its own length. The windows that a
+document and an item share at one distance must add up to part of the item. The words
+behind the placeholders must map one to one, else the resemblance is chance.
 All steps are SQL functions.
 """
 
@@ -13,70 +13,110 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.storage import stored
+
 WINDOW_WORDS = 6
-# Part of the windows that a whole copy would match which a leak must match.
+# Part of an item's words that a leak must match.
 LEAST_SHARE = 0.6
-# Benchmark windows up to this number are sent to all tasks (about 100 bytes each).
+# Benchmark windows up to this number are sent to all tasks (about 200 bytes each).
 BROADCAST_WINDOWS = 500_000
 # Units after a number.
 UNITS = ["%", "km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "s", "min", "h", "hours", "days",
          "years", "miles", "feet", "dollars", "euros", "usd", "eur"]
 
 
-def _template(text: Column) -> Column:
-    """Text with placeholders; white space stays, so words keep their places."""
-    text = F.regexp_replace(text, "[0-9]+(?:[.,:][0-9]+)*", "\u0001")
-    text = F.when(F.instr(text, "\u0001") > 0, F.regexp_replace(
-        text, "(?i)(?<=\u0001 ?)(?:" + "|".join(UNITS) + ")(?![\\p{L}0-9])", "\u0002")).otherwise(text)
+def _marked(text: Column) -> Column:
+    """Text with single spaces and a sign before and after each number (1, 4),
+    unit (2, 5) and name (3, 6)."""
+    text = F.trim(F.regexp_replace(text, "[\\s\u0001-\u0007]+", " "))
+    text = F.regexp_replace(text, "[0-9]+(?:[.,:][0-9]+)*", "\u0001$0\u0004")
+    text = F.when(F.instr(text, "\u0004") > 0, F.regexp_replace(
+        text, "(?i)(?<=\u0004 ?)(?:" + "|".join(UNITS) + ")(?![\\p{L}0-9])", "\u0002$0\u0005")).otherwise(text)
     # A capital after a word that does not end a sentence.
-    return F.lower(F.regexp_replace(text, "(?<=[^\\s.!?:] )\\p{Lu}[\\p{Ll}'-]+(?![\\p{L}])", "\u0003"))
+    return F.regexp_replace(text, "(?<=[^\\s.!?:] )\\p{Lu}[\\p{Ll}'-]+(?![\\p{L}])", "\u0003$0\u0006")
+
+
+def _split(rows: DataFrame) -> DataFrame:
+    """Add the words of ``marked``, and their ``kinds``: placeholders for values,
+    lower case, no quotes or punctuation around them."""
+    sign = "!-/:-@\\[-`{-~“”„‘’«»…¿¡"
+    kinds = F.lower(F.regexp_replace(
+        "marked", "([\u0001-\u0003])[^\u0004-\u0006]*[\u0004-\u0006]"
+        f"|(?=[{sign}])(?:(?<=[^ {sign}])[{sign}]+(?= |$)|(?<![^ ])[{sign}]+(?=[^ {sign}]))", "$1"))
+    return rows.withColumn("kinds", F.split(kinds, " ")).withColumn("marked", F.split("marked", " "))
+
+
+def _hash(length: int) -> Column:
+    """Of the window of so many words that begins at ``at``."""
+    return F.xxhash64(F.lit(length), *[F.get("kinds", F.col("at") + k) for k in range(length)])
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    # The first word may be a name only where the item stands within a sentence.
+    within = F.substring(_marked(F.concat(F.lit("x "), "text")), 3, 2**31 - 1)
+    forms = benchmark.select("item_id", "text").where("text rlike '\\\\S'").distinct().select(
+        "item_id", F.explode(F.array_distinct(F.array(_marked(F.col("text")), within))).alias("marked"))
+    n_words = F.size("kinds")
+    values = F.size(F.filter("kinds", lambda k: k.rlike("[\u0001-\u0003]")))
+    places = _split(forms.withColumn("form", F.xxhash64("marked"))).withColumn(
+        "length", F.least(n_words, F.lit(WINDOW_WORDS))).select(
+        "*", n_words.alias("n_words"), (2 * values < n_words).alias("telling"),
+        F.explode(F.sequence(F.lit(0), n_words - F.col("length"))).alias("at"))
+    hashes = F.array(*[_hash(n) for n in range(1, WINDOW_WORDS + 1)])
+    return places.select("item_id", "form", "n_words", "length", "telling", F.col("at").alias("item_at"),
+                         F.element_at(hashes, F.col("length")).alias("hash"),
+                         F.slice("marked", F.col("at") + 1, F.col("length")).alias("item"))
+
+
+def _value(word: Column) -> Column:
+    """What stands between the first and the last sign."""
+    return F.regexp_replace(word, "^[^\u0001-\u0003]+|[^\u0004-\u0006]+$", "")
+
+
+def _one_to_one(slots: Column) -> Column:
+    return (F.size(slots) == F.size(F.array_distinct(slots.item))) & (
+        F.size(slots) == F.size(F.array_distinct(slots.doc)))
 
 
-def _windows(rows: DataFrame, step: int) -> DataFrame:
-    """Windows at every ``step`` words: place ``at``, hash and plain words."""
-    words = rows.withColumn("plain", F.split(F.trim(F.regexp_replace("text", "\\s+", " ")), " ")).withColumn(
-        "kind", F.split(F.trim(F.regexp_replace(_template(F.col("text")), "\\s+", " ")), " "))
-    last = F.size("kind") - WINDOW_WORDS
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
-    cut = F.transform(places, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.array_join(F.slice("kind", i + 1, WINDOW_WORDS), " ")).alias("hash"),
-        F.array_join(F.slice("plain", i + 1, WINDOW_WORDS), " ").alias("words"),
-        *([F.array_join(F.slice("kind", i + 1, WINDOW_WORDS), " ").alias("kinds")] if step == 1 else [])))
-    return words.select(*[c for c in rows.columns if c != "text"], F.size("kind").alias("n_words"),
-                        F.explode(cut).alias("w")).select("*", "w.*").drop("w")
+def _slots(hits: Column) -> Column:
+    return F.array_distinct(F.flatten(F.transform(hits, lambda h: h.slots)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where the document holds the item.
 
-    Also returns ``windows`` (matched), ``verbatim`` (no value changed) and
-    ``at`` (the word where the item begins). Items of fewer than 11 words may
-    fall between the document's windows and are compared as far as they are
-    covered; items under 6 words, nulls and empty texts match nothing. Rows
-    without doc_id count as one document. Repeated rows and copies of an item
-    give the pair once per id. Other columns are left out.
+    Also returns ``windows`` (matched), ``verbatim`` (whole, no value changed)
+    and ``at`` (the word where the item begins). An item of fewer than 11 words must
+    match whole, a longer one in part. Where half of an item or more is values, only the same
+    values match. Nulls and empty texts match nothing. Rows without doc_id give
+    one result per item. Repeated rows and copies of an item give the pair once
+    per id. Other columns are left out.
     """
-    items = _windows(benchmark.select("item_id", "text").where("text is not null").distinct(), 1)
-    if items.count() <= BROADCAST_WINDOWS:
+    items = stored(_item_windows(benchmark), "benchmark-windows")
+    counts = dict(items.groupBy("length").count().collect())
+    if sum(counts.values()) <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    own = _windows(docs.select("doc_id", "text").where("text is not null"), WINDOW_WORDS).select(
-        "doc_id", F.col("at").alias("doc_at"), "hash", F.col("words").alias("doc_words"))
-    hits = own.join(items, "hash").select(
-        "doc_id", "item_id", "n_words", (F.col("doc_at") - F.col("at")).alias("at"), "doc_at",
-        F.arrays_zip(F.split("kinds", " ").alias("kind"), F.split("words", " ").alias("item"),
-                     F.split("doc_words", " ").alias("doc")).alias("words"))
-    # A passage has at most n_words / WINDOW_WORDS windows.
-    passages = hits.groupBy("doc_id", "item_id", "n_words", "at").agg(
-        F.count_distinct("doc_at").alias("windows"), F.flatten(F.collect_set("words")).alias("words"))
-    slots = F.array_distinct(F.transform(
-        F.filter("words", lambda w: w.kind.rlike("[\u0001-\u0003]")),
-        lambda w: F.struct(F.regexp_replace(w.item, "[.,;:!?]+$", "").alias("item"),
-                           F.regexp_replace(w.doc, "[.,;:!?]+$", "").alias("doc"))))
-    whole = F.floor((F.col("n_words") - WINDOW_WORDS + 1) / WINDOW_WORDS)
-    found = passages.withColumn("slots", slots).where(
-        F.col("windows") >= F.greatest(F.lit(1), F.floor(whole * LEAST_SHARE))).where(
-        (F.size("slots") == F.size(F.array_distinct("slots.item")))
-        & (F.size("slots") == F.size(F.array_distinct("slots.doc"))))
+    own = _split(docs.where("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), _marked(F.col("text")).alias("marked")))
+    # Both arrays have one entry per word.
+    own = own.select("*", F.explode(F.sequence(
+        F.lit(0), F.least(F.size("kinds"), F.size("marked")) - 1)).alias("at"))
+    own = own.select("doc_id", "text_key", "at", F.slice("marked", F.col("at") + 1, WINDOW_WORDS).alias("doc"),
+                     F.explode(F.array(*[_hash(n) for n in sorted(counts)]).cast("array<long>")).alias("hash"))
+    both = F.arrays_zip(F.col("item"), F.slice("doc", 1, F.col("length")).alias("doc"))
+    slots = F.transform(F.filter(both, lambda w: w.item.rlike("[\u0001-\u0003]")),
+                        lambda w: F.struct(_value(w.item).alias("item"), _value(w.doc).alias("doc")))
+    pair = ["doc_id", "text_key", "item_id", "form", "n_words", "length", "telling"]
+    runs = own.join(items, "hash").groupBy(*pair, (F.col("at") - F.col("item_at")).alias("at")).agg(
+        F.collect_set(F.struct(F.col("item_at").alias("at"), slots.alias("slots"))).alias("hits"))
+    covered = F.size(F.array_distinct(F.flatten(F.transform(
+        "hits", lambda h: F.sequence(h["at"], h["at"] + F.col("length") - 1)))))
+    found = runs.where(_one_to_one(_slots(F.col("hits")))).select(
+        "*", covered.alias("covered"), F.forall(_slots(F.col("hits")), lambda s: s.item == s.doc).alias("same")).where(
+        F.col("covered") >= F.when(
+            F.col("n_words") < 2 * WINDOW_WORDS - 1, F.col("n_words")).otherwise(WINDOW_WORDS * F.greatest(
+                F.lit(1), F.floor(F.floor((F.col("n_words") - WINDOW_WORDS + 1) / WINDOW_WORDS) * LEAST_SHARE)))).where(
+        "telling or same")
     return found.groupBy("doc_id", "item_id").agg(
-        F.max("windows").alias("windows"), F.min("at").alias("at"),
-        F.max(F.forall("slots", lambda s: s.item == s.doc)).alias("verbatim"))
+        F.max(F.size("hits")).alias("windows"), F.min("at").alias("at"),
+        F.max(F.col("same") & (F.col("covered") == F.col("n_words"))).alias("verbatim"))
