@@ -1,9 +1,11 @@
 """Benchmark questions that leaked into documents, also with other values.
 
-Numbers, units and names become typed placeholders, so a question with changed values has the same template. Every window of the
+Numbers, units and names become typed placeholders, one for each run of them, so
+a question with changed values has the same template. Every window of the
 documents' templates is hash-joined with every window of the benchmark's; an item
 shorter than a window is one window of its own length. The windows that a
-document and an item share at one distance must add up to part of the item. The words
+document and an item share at one distance, and at distances near it, since a
+changed value can move what follows, must add up to most of the item. The words
 behind the placeholders must map one to one, else the resemblance is chance.
 All steps are SQL functions.
 """
@@ -18,6 +20,8 @@ from quotelake.llm.storage import stored
 WINDOW_WORDS = 6
 # Part of an item's words that a leak must match.
 LEAST_SHARE = 0.6
+# Matched words below which only a whole item is a leak: stock phrases are shorter.
+LEAST_WORDS = 10
 # Benchmark windows up to this number are sent to all tasks (about 200 bytes each).
 BROADCAST_WINDOWS = 500_000
 # Units after a number.
@@ -27,13 +31,14 @@ UNITS = ["%", "km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "s", "min", "h"
 
 def _marked(text: Column) -> Column:
     """Text with single spaces and a sign before and after each number (1, 4),
-    unit (2, 5) and name (3, 6)."""
+    unit (2, 5) and name (3, 6). Neighbours of one kind are one word."""
     text = F.trim(F.regexp_replace(text, "[\\s\u0001-\u0007]+", " "))
     text = F.regexp_replace(text, "[0-9]+(?:[.,:][0-9]+)*", "\u0001$0\u0004")
     text = F.when(F.instr(text, "\u0004") > 0, F.regexp_replace(
         text, "(?i)(?<=\u0004 ?)(?:" + "|".join(UNITS) + ")(?![\\p{L}0-9])", "\u0002$0\u0005")).otherwise(text)
     # A capital after a word that does not end a sentence.
-    return F.regexp_replace(text, "(?<=[^\\s.!?:] )\\p{Lu}[\\p{Ll}'-]+(?![\\p{L}])", "\u0003$0\u0006")
+    text = F.regexp_replace(text, "(?<=[^\\s.!?:] )\\p{Lu}[\\p{Ll}'-]+(?![\\p{L}])", "\u0003$0\u0006")
+    return F.regexp_replace(text, "\u0004 \u0001|\u0006 \u0003", "\u0007")
 
 
 def _split(rows: DataFrame) -> DataFrame:
@@ -86,8 +91,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where the document holds the item.
 
     Also returns ``windows`` (matched), ``verbatim`` (whole, no value changed)
-    and ``at`` (the word where the item begins). An item of fewer than 11 words must
-    match whole, a longer one in part. Where half of an item or more is values, only the same
+    and ``at`` (the word where the item begins, runs of names or numbers counted
+    as one). A leak matches 60 % of the item's words and at least ten, or all of
+    a shorter item. Where half of an item or more is values, only the same
     values match. Nulls and empty texts match nothing. Rows without doc_id give
     one result per item. Repeated rows and copies of an item give the pair once
     per id. Other columns are left out.
@@ -109,13 +115,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pair = ["doc_id", "text_key", "item_id", "form", "n_words", "length", "telling"]
     runs = own.join(items, "hash").groupBy(*pair, (F.col("at") - F.col("item_at")).alias("at")).agg(
         F.collect_set(F.struct(F.col("item_at").alias("at"), slots.alias("slots"))).alias("hits"))
+    # Each run is in two stretches, so that runs near each other meet in one.
+    reach = F.greatest(F.lit(WINDOW_WORDS), F.floor(F.col("n_words") / 4))
+    stretch = F.floor(F.col("at") / reach)
+    passages = runs.select("*", F.explode(F.array(stretch, stretch + 1)).alias("stretch")).groupBy(
+        *pair, "stretch").agg(F.min("at").alias("at"), F.sort_array(F.collect_list(F.struct(
+            (-F.size("hits")).alias("order"), "at", "hits"))).alias("runs"))
+
+    def joined(taken: Column, run: Column) -> Column:
+        """With the run's windows that overlap none of the longer runs', if the values still fit."""
+        fresh = F.filter(run.hits, lambda h: ~F.exists(taken, lambda t: F.abs(t["at"] - h["at"]) < F.col("length")))
+        return F.element_at(F.transform(F.array(F.concat(taken, fresh)), lambda both: F.when(
+            _one_to_one(_slots(both)), both).otherwise(taken)), 1)
+
+    nothing = F.slice(F.element_at("runs", 1).hits, 1, 0)
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "hits", lambda h: F.sequence(h["at"], h["at"] + F.col("length") - 1)))))
-    found = runs.where(_one_to_one(_slots(F.col("hits")))).select(
+    found = passages.withColumn("hits", F.aggregate("runs", nothing, joined)).select(
         "*", covered.alias("covered"), F.forall(_slots(F.col("hits")), lambda s: s.item == s.doc).alias("same")).where(
-        F.col("covered") >= F.when(
-            F.col("n_words") < 2 * WINDOW_WORDS - 1, F.col("n_words")).otherwise(WINDOW_WORDS * F.greatest(
-                F.lit(1), F.floor(F.floor((F.col("n_words") - WINDOW_WORDS + 1) / WINDOW_WORDS) * LEAST_SHARE)))).where(
+        F.col("covered") >= F.greatest(F.col("n_words") * LEAST_SHARE, F.least("n_words", F.lit(LEAST_WORDS)))).where(
         "telling or same")
     return found.groupBy("doc_id", "item_id").agg(
         F.max(F.size("hits")).alias("windows"), F.min("at").alias("at"),
