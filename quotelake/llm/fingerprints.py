@@ -18,6 +18,8 @@ PERMUTATIONS = 128
 # with a chance of 0.999995.
 BAND_VALUES = 4
 LEAST_SIMILARITY = 0.75
+# Turns with one candidate per band before all pairs left are compared.
+HEAD_TURNS = 4
 
 _draw = np.random.default_rng(31415)
 # The permutations h -> a*h + b modulo 2**32, with odd a.
@@ -82,23 +84,42 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([x >= LEAST_SIMILARITY for x in found], pa.bool_()))
 
 
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of doc_id and near_id whose texts are near copies."""
+    return stored(pairs.distinct().join(docs.withColumnRenamed("text", "text_a"), "doc_id").join(
+        docs.select(F.col("doc_id").alias("near_id"), F.col("text").alias("text_b")), "near_id").select(
+        "doc_id", "near_id", "text_a", "text_b").mapInArrow(
+        _similar, "doc_id long, near_id long, similarity double"), "near-copies")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Documents that resemble an earlier one: ``doc_id``, ``near_id`` (smaller)
     and their exact ``similarity`` of 0.75 or more.
 
     Each document is compared with the smallest doc_id in each of its bands,
-    so a group of copies gives rows in proportion to its size. Rows without
-    doc_id and texts without words have no partner; other columns of ``docs``
-    are ignored; repeated rows give repeated results.
+    so a group of copies gives rows in proportion to its size. Documents without
+    a partner are taken up again with new heads, and those still left are compared
+    with every earlier document of their bands. Rows without doc_id and texts
+    without words have no partner; other columns of ``docs`` are ignored;
+    repeated rows give repeated results.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
         "doc_id is not null and text rlike '[^ \\\\t-\\\\r]'")
     signed = docs.select("doc_id", fingerprint("text").alias("signature"))
     bands = stored(signed.select("doc_id", F.explode(_bands(F.col("signature"))).alias("band")), "bands")
-    first = bands.groupBy("band").agg(F.min("doc_id").alias("near_id"), F.max("doc_id").alias("last"))
-    pairs = bands.join(first.where("near_id < last"), "band").where("near_id < doc_id").select(
-        "doc_id", "near_id").distinct()
-    return pairs.join(docs.withColumnRenamed("text", "text_a"), "doc_id").join(
-        docs.select(F.col("doc_id").alias("near_id"), F.col("text").alias("text_b")), "near_id").select(
-        "doc_id", "near_id", "text_a", "text_b").mapInArrow(
-        _similar, "doc_id long, near_id long, similarity double")
+    single, heads, found = bands, bands, None
+    for _ in range(HEAD_TURNS):
+        first = heads.groupBy("band").agg(F.min("doc_id").alias("near_id"), F.max("doc_id").alias("last"))
+        met = stored(heads.join(first.where("near_id < last"), "band").where("near_id < doc_id").select(
+            "doc_id", "band", "near_id"), "band-members")
+        links = _verified(met.select("doc_id", "near_id"), docs)
+        found = links if found is None else found.unionByName(links)
+        linked = links.select("doc_id").distinct()
+        single = single.join(linked, "doc_id", "left_anti")
+        # A head has met its whole band.
+        heads = stored(met.select("doc_id", "band").join(linked, "doc_id", "left_anti"), "open-bands")
+        if links.isEmpty():
+            break
+    earlier = bands.select("band", F.col("doc_id").alias("near_id")).distinct()
+    left = single.join(earlier, "band").where("near_id < doc_id").select("doc_id", "near_id")
+    return found.unionByName(_verified(left, docs))
