@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import (benchmark_leaks, jaccard_join, language, personal_data, quality,
                            secrets, sentencepiece, token_files)
+from quotelake.llm.storage import stored
 
 # Appended to each document in the token files.
 END_ID = 2
@@ -27,7 +28,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return sentencepiece.encode_documents(spark, _documents(spark, folder), _tokenizer("piece_bpe_32k.model"))
+    """Piece ids of each document, and the SHA-256 of the text decoded from them."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = stored(sentencepiece.encode_documents(spark, _documents(spark, folder), model), "piece-ids")
+    text = sentencepiece.decoded(F.col("ids"), spark, sentencepiece.read_pieces(model))
+    return encoded.withColumn("text_sha256", F.sha2(text, 256))
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
