@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import (benchmark_leaks, jaccard_join, language, personal_data, quality,
-                           secrets, sentencepiece, token_files)
+from quotelake.llm import (benchmark_leaks, collocations, jaccard_join, language, licenses, personal_data,
+                           quality, secrets, sentencepiece, token_files)
 from quotelake.llm.storage import stored
 
 # Appended to each document in the token files.
@@ -63,3 +63,11 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path, by_rank = token_files.write_token_files(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), END_ID)
     return token_files.read_token_files(spark, path, by_rank, digest=True).withColumnRenamed("ids", "ids_crc32")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return licenses.license_digests(licenses.find_licenses(_documents(spark, folder)))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return collocations.mine_collocations(_documents(spark, folder))
