@@ -1,12 +1,12 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-Phrases are counted word by word: first single words, then pairs, then longer
-phrases, each time only where both shorter phrases inside are frequent
-themselves (nothing else can be). The counts form one stream per length. To
-score a phrase, its stream is merge-joined with the shorter ones, once in
-prefix order, which gives the counts of its beginnings and the ways it extends
-to the right, and once in suffix order, for its endings and the ways it extends
-to the left.
+Only frequent phrases can matter, and most phrases are rare. So the texts are
+read for each length once to count hashes of phrases, only where the shorter
+phrases inside are frequent, and then once to count the frequent phrases
+themselves. These counts form one stream per length. To score a phrase, its
+stream is merge-joined with the shorter ones, once in prefix order, which gives
+the counts of its beginnings and the ways it extends to the right, and once in
+suffix order, for its endings and the ways it extends to the left.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from quotelake.llm.words import blocks, mix, utf8, word_hashes
 
 # Text that one counting step takes in, unless one text is longer.
 BLOCK_BYTES = 1 << 22
-# Size of the table that tells which shorter phrases may be frequent.
+# Slots of the table that tells which phrases may be frequent.
 FILTER_BITS = 26
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -72,84 +72,100 @@ def _word_hashes(texts: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *hashes])
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _may_be_frequent(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    slots = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (table[slots >> 6] >> (slots & 63) & 1).astype(bool)
 
 
-def _phrases(batches: Iterator[pa.RecordBatch], width: int,
-             frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts (lang, phrase, n) of the phrases of ``width`` words in each
-    block of texts. For width 1, the empty phrase counts all words."""
+class _Block:
+    """The words of some texts, as numbers and as hashes."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.words, self.text, self.piece = split_words(data, offsets)
+        encoded = self.words.dictionary_encode()
+        self.n_words = len(encoded.dictionary)
+        self.codes = encoded.indices.to_numpy().astype(np.int64)
+        self.hashes = _word_hashes(encoded.dictionary.cast(pa.large_string()))[self.codes]
+
+    def starts(self, width: int, table: np.ndarray | None) -> np.ndarray:
+        """Where phrases of ``width`` words begin whose parts one word shorter
+        may be frequent by ``table``."""
+        at = np.arange(max(0, len(self.codes) - width + 1))
+        at = at[self.piece[at] == self.piece[at + width - 1]]
+        if table is None:
+            return at
+        known = _may_be_frequent(run_hashes(self.hashes, width - 1), table)
+        return at[known[at] & known[at + 1]]
+
+
+def _hash_counts(batches: Iterator[pa.RecordBatch], width: int, table: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = utf8(batch["text"])
+        for start, end in blocks(data, offsets, BLOCK_BYTES):
+            own = offsets[start:end + 1]
+            block = _Block(data[own[0]:own[-1]], own - own[0])
+            hashes, counts = np.unique(run_hashes(block.hashes, width)[block.starts(width, table)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+
+
+def _filter_table(texts: DataFrame, width: int, table: np.ndarray | None, least: int) -> np.ndarray:
+    """A bit for each slot that a frequent phrase of ``width`` words falls
+    into. The table has a fixed size: the more phrases there are, the more rare
+    ones share a slot with a frequent one, and no frequent one is left out."""
+    counts = texts.mapInArrow(partial(_hash_counts, width=width, table=table), "hash bigint, n bigint")
+    slots = (counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+             .select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("slot")))
+    bits = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+    found = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    found[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return found
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts (lang, width, phrase, n) of the phrases in each block of texts
+    that may be frequent. The empty phrase counts all words."""
+    names = ["lang", "width", "phrase", "n"]
     for batch in batches:
         langs = batch["lang"].dictionary_encode()
         lang = langs.indices.to_numpy().astype(np.int64)
         data, offsets = utf8(batch["text"])
         for start, end in blocks(data, offsets, BLOCK_BYTES):
             own = offsets[start:end + 1]
-            words, text, piece = split_words(data[own[0]:own[-1]], own - own[0])
-            encoded = words.dictionary_encode()
-            codes = encoded.indices.to_numpy().astype(np.int64)
-            at = np.arange(max(0, len(codes) - width + 1))
-            if width > 1:
-                at = at[piece[at] == piece[at + width - 1]]
-                hashes = _word_hashes(encoded.dictionary.cast(pa.large_string()))[codes]
-                slots = _slots(run_hashes(hashes, width - 1))
-                known = (frequent[slots >> 6] >> (slots & 63) & 1).astype(bool)
-                at = at[known[at] & known[at + 1]]
-            if not len(at):
-                continue
-            key = lang[start:end][text[at]] * len(encoded.dictionary) + codes[at]
-            for k in range(1, width):
-                key = np.unique(key, return_inverse=True)[1] * len(encoded.dictionary) + codes[at + k]
-            _, first, counts = np.unique(key, return_index=True, return_counts=True)
-            at = at[first]
-            parts = [words.take(at + k) for k in range(width)]
-            phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
-            found = [langs.dictionary.take(lang[start:end][text[at]]), phrase.cast(pa.string()), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(found, ["lang", "phrase", "n"])
-            if width == 1:
-                totals = np.bincount(lang[start:end][text])
+            block = _Block(data[own[0]:own[-1]], own - own[0])
+            word_lang = lang[start:end][block.text]
+            totals = np.bincount(word_lang)
+            yield pa.RecordBatch.from_arrays(
+                [langs.dictionary.slice(0, len(totals)), pa.array([0] * len(totals), pa.int32()),
+                 pa.array([""] * len(totals)), pa.array(totals)], names)
+            for width, table in enumerate(tables, 1):
+                at = block.starts(width, None)
+                at = at[_may_be_frequent(run_hashes(block.hashes, width)[at], table)]
+                key = word_lang[at] * block.n_words + block.codes[at]
+                for k in range(1, width):
+                    key = np.unique(key, return_inverse=True)[1] * block.n_words + block.codes[at + k]
+                _, first, counts = np.unique(key, return_index=True, return_counts=True)
+                at = at[first]
+                phrase = pc.binary_join_element_wise(*[block.words.take(at + k) for k in range(width)],
+                                                     pa.scalar(b" ", pa.large_binary()))
                 yield pa.RecordBatch.from_arrays(
-                    [langs.dictionary.slice(0, len(totals)), pa.array([""] * len(totals)), pa.array(totals)],
-                    ["lang", "phrase", "n"])
-
-
-def _filter_words(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Set bits of the filter: 64 slots to a number."""
-    for batch in batches:
-        slots = _slots(run_hashes(_word_hashes(batch["phrase"]), width)[::width])
-        bits = np.uint64(1) << (slots % 64).astype(np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(slots // 64), pa.array(bits.view(np.int64))], ["word", "bits"])
-
-
-def _frequent_filter(counts: DataFrame, width: int) -> np.ndarray:
-    """A bit for each slot that holds a frequent phrase. The table has a fixed size: the more
-    phrases there are, the more rare ones pass, and none is ever left out."""
-    set_bits = (counts.mapInArrow(partial(_filter_words, width=width), "word bigint, bits bigint")
-                .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
-    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    table[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
-    return table
+                    [langs.dictionary.take(word_lang[at]), pa.array(np.full(len(at), width, np.int32)),
+                     phrase.cast(pa.string()), pa.array(counts)], names)
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[DataFrame, list[DataFrame]]:
     """The number of words per language, and for each length the phrases
     (lang, phrase, n) with at least ``least`` occurrences."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    streams, frequent, totals = [], None, None
+    tables: list[np.ndarray] = []
     for width in range(1, longest + 1):
-        count = partial(_phrases, width=width, frequent=frequent)
-        counts = (texts.mapInArrow(count, "lang string, phrase string, n bigint")
-                  .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-                  .where((F.col("n") >= least) | (F.col("phrase") == "")))
-        counts = stored(counts, f"phrases-of-{width}")
-        if width == 1:
-            totals = counts.where("phrase = ''").select("lang", F.col("n").alias("n_words"))
-            counts = counts.where("phrase <> ''")
-        streams.append(counts)
-        if width < longest:
-            frequent = _frequent_filter(counts, width)
-    return totals, streams
+        tables.append(_filter_table(texts, width, tables[-1] if tables else None, least))
+    counts = (texts.mapInArrow(partial(_phrases, tables=tables), "lang string, width int, phrase string, n bigint")
+              .groupBy("lang", "width", "phrase").agg(F.sum("n").alias("n"))
+              .where((F.col("n") >= least) | (F.col("width") == 0)))
+    counts = stored(counts, "phrases")
+    return (counts.where("width = 0 and n > 0").select("lang", F.col("n").alias("n_words")),
+            [counts.where(F.col("width") == width).drop("width") for width in range(1, longest + 1)])
 
 
 def _first(k: int) -> Column:
