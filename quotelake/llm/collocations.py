@@ -116,7 +116,9 @@ def _filter_table(texts: DataFrame, width: int, table: np.ndarray | None, least:
     slots = (counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
              .select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("slot")))
     bits = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
+    # Stored, so that the shuffle files of this length are gone before the next.
+    bits = stored(bits, "frequent-slots").toArrow()
     found = np.zeros(1 << FILTER_BITS - 6, np.int64)
     found[bits["at"].to_numpy()] = bits["bits"].to_numpy()
     return found
