@@ -73,10 +73,10 @@ def reload_raw_tables(spark: SparkSession, snapshots: DataFrame, history: DataFr
     input row is kept. Returns one row per target with its row count.
     """
     snap = (snapshots.withColumn(SNAPSHOT_DAY, utc_day(instant("extracted_at")))
-            .repartitionByRange(write_parallelism(spark), SNAPSHOT_DAY, "id")
+            .repartitionByRange(write_parallelism(spark, snapshots.count()), SNAPSHOT_DAY, "id")
             .sortWithinPartitions(SNAPSHOT_DAY, "id"))
-    hist = (history.repartitionByRange(write_parallelism(spark), "price_date", "asset_id",
-                                       "observed_ms")
+    hist = (history.repartitionByRange(write_parallelism(spark, history.count()), "price_date",
+                                       "asset_id", "observed_ms")
             .sortWithinPartitions("price_date", "asset_id", "observed_ms"))
     n_snap = wh.publish_table(snap, wh.raw(RAW_SNAPSHOTS), partition_by=[SNAPSHOT_DAY])
     n_hist = wh.publish_table(hist, wh.raw(RAW_HISTORY), partition_by=["price_date"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotelake import tables as T
 from quotelake.operators import closes, decode, history, quality, reconcile, returns, snapshots
 from quotelake.operators import models, staging, watchlist
-from quotelake.plans import jobs
+from quotelake.plans import jobs, marts
 from quotelake.session import new_run_dir
 from quotelake.sources import lake as L
 from quotelake.sources.warehouse import Warehouse
@@ -305,6 +305,15 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
                           _history(spark, folder), root + "/market_data", wh)
 
 
+def advance_history_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The marts first show the history as it was, then follow the payloads."""
+    root = new_run_dir(spark, "history-marts")
+    wh = _warehouse(spark, root + "/warehouse")
+    L.init_merge_store(_history(spark, folder), root + "/history")
+    marts.advance_marts(spark, root + "/history", wh)
+    return marts.advance_history_marts(spark, _payloads(spark, folder), root + "/history", wh)
+
+
 # Expected-result SQL -----------------------------------------------------------
 
 _SQL_DIR = Path(__file__).with_name("sql")

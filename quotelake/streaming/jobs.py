@@ -29,6 +29,7 @@ CATCH_UP = {"availableNow": True}
 from quotelake.operators import decode
 from quotelake.session import checkpointed
 from quotelake.sources import lake as L
+from quotelake.sources.files import file_names, try_read
 
 PAYLOAD_SCHEMA = ("payload_id bigint, endpoint string, asset_id string, vs_currency string, "
                   "days int, fetched_at timestamp, body string")
@@ -47,7 +48,7 @@ def read_stream(spark: SparkSession, folder: str, schema: str, glob: str,
 
 def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stream of one Parquet table, be it a file or a folder of part files."""
-    if L.file_names(spark, path):
+    if file_names(spark, path):
         return spark.readStream.schema(schema).parquet(path)
     folder, name = path.rsplit("/", 1)
     return read_stream(spark, folder, schema, name)
@@ -76,7 +77,7 @@ def start_snapshot_landing(payloads: DataFrame, lake: str, quarantine: str,
         L.land_new_snapshots(spark, rows.select(*decode.LANDED_COLUMNS), lake)
         bad = parsed.where(F.col("reason").isNotNull()).select(
             "payload_id", "endpoint", "asset_id", "vs_currency", "fetched_at", "reason")
-        known = L.try_read(spark, quarantine)
+        known = try_read(spark, quarantine)
         if known is not None:
             bad = bad.join(known.select("payload_id"), "payload_id", "left_anti").select(bad.columns)
         checkpointed(bad).write.mode("append").parquet(quarantine)
