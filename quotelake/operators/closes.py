@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.casts import strict_date
 from quotelake.operators.series import attach_per_key
+from quotelake.session import checkpointed
 
 SERIES = ["asset_id", "vs_currency"]
 
@@ -306,6 +307,35 @@ def implied_fx_rates(closes: DataFrame, benchmark: str = "veltacoin",
     return joined.select("day", "vs_currency", (F.col("close") / F.col("_base")).alias("rate"))
 
 
+def home_currency_closes(closes: DataFrame, home: str = "brl", benchmark: str = "veltacoin") -> DataFrame:
+    """Every daily close restated in the ``home`` currency.
+
+    A currency's rate on a day is the benchmark's close in ``home`` over its
+    close in that currency. Days without one take the latest earlier rate,
+    however old, never a later one; ``rate_day`` tells which. Closes before
+    the first rate have none.
+
+    Each rate is written out for the days it holds, which is one row per
+    currency and day, so that closes find theirs by equality: no look-back
+    limit, and no currency whose closes all meet in one task.
+    """
+    closes = checkpointed(closes.select(*SERIES, "day", "close"))
+    bench = closes.where((F.col("asset_id") == benchmark) & (F.col("close") != 0)).select("vs_currency", "day", "close")
+    at_home = bench.where(F.col("vs_currency") == home).select("day", F.col("close").alias("_home"))
+    rates = (bench.where(F.col("vs_currency") != home).join(at_home, "day")
+             .select("vs_currency", F.col("day").alias("rate_day"), (F.col("_home") / F.col("close")).alias("rate")))
+    following = F.lead("rate_day").over(Window.partitionBy("vs_currency").orderBy("rate_day"))
+    last_day = closes.agg(F.max("day")).first()[0]
+    rates = rates.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.lit(last_day).cast("date")))
+    held = rates.select("vs_currency", "rate", "rate_day", F.explode(F.sequence("rate_day", "_until")).alias("day"))
+    rows = attach_per_key(closes, held, ["vs_currency", "day"], how="left")
+    is_home = F.col("vs_currency") == home
+    rate = F.when(is_home, 1.0).otherwise(F.col("rate"))
+    return rows.select(*SERIES, "day", "close", rate.alias("rate"),
+                       F.when(is_home, F.col("day")).otherwise(F.col("rate_day")).alias("rate_day"),
+                       (F.col("close") * rate).alias("close_home"))
+
+
 def top_movers(closes: DataFrame, k: int = 5) -> DataFrame:
     """Per day and currency, the ``k`` series with the largest absolute move
     since their previous close (however far back), ties by asset id.

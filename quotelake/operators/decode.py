@@ -33,6 +33,9 @@ ERROR_RESPONSE = "error_response"
 WRONG_SHAPE = "wrong_shape"
 MISSING_LIST = "missing_list"
 
+# Whether an object may name a field twice, as JSON allows; the last value counts.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 PAYLOAD_COLUMNS = ["payload_id", "endpoint", "asset_id", "vs_currency", "fetched_at", "body"]
 
 
@@ -79,8 +82,15 @@ def with_parsed_body(payloads: DataFrame) -> DataFrame:
     ``reason`` then stay above it, instead of being pushed down with the
     parse inlined into every reference (a body can be hundreds of kB).
     """
-    parsed = payloads.select(
-        "*", F.inline(F.array(F.struct(F.try_parse_json("body").alias("_v")))))
+    spark = payloads.sparkSession
+    before = spark.conf.get(REPEATED_NAMES, "false")
+    # Read when the column is built, so the session can have its own value back.
+    spark.conf.set(REPEATED_NAMES, "true")
+    try:
+        parsed = payloads.select(
+            "*", F.inline(F.array(F.struct(F.try_parse_json("body").alias("_v")))))
+    finally:
+        spark.conf.set(REPEATED_NAMES, before)
     return parsed.withColumn("reason", classify(F.col("endpoint"), F.col("_v")))
 
 
@@ -234,3 +244,48 @@ def chart_alignment_audit(payloads: DataFrame) -> DataFrame:
     per_payload = per_instant.groupBy(*keys).agg(
         *[agg.alias(name) for name, agg in counts.items()])
     return per_payload.select(*keys, *[F.col(n).cast("long").alias(n) for n in counts])
+
+
+# JSON types by how Spark names them in a variant's schema.
+_JSON_TYPES = [("VOID", "null"), ("BOOLEAN", "boolean"), ("STRING", "string"), ("ARRAY", "array"),
+               ("OBJECT", "object"), ("BIGINT", "integer")]
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant. A number written without point or exponent
+    is an integer, so 5 and 5.0 differ. (Integers of more than 38 digits count
+    as decimal, they are kept as floating-point numbers.)"""
+    name = F.schema_of_variant(value)
+    long_integer = name.rlike(r"^DECIMAL\([0-9]+,0\)$") & (
+        F.abs(F.try_variant_get(value, "$", "decimal(38,0)")) > F.lit(2**63 - 1))
+    found = F.when(long_integer, "integer")
+    for start, kind in _JSON_TYPES:
+        found = found.when(name.startswith(start), kind)
+    return found.otherwise("decimal")
+
+
+def payload_fields(payloads: DataFrame) -> DataFrame:
+    """Which fields valid payloads hold, with which JSON types and since when.
+
+    For markets payloads these are the fields of each asset object, whatever
+    they are; for charts the values in the three lists. A new type or a new
+    field shows up as a new row, before a load that infers types breaks on it.
+    Each payload is counted by field and type on its own first, so no field's
+    values are ever gathered.
+    """
+    context = ["payload_id", "endpoint", "fetched_at"]
+    objects = (valid(payloads, MARKETS)
+               .select(*context, F.explode(_elements(F.col("_v"))).alias("_e")))
+    fields = objects.select(*context, F.explode(F.try_variant_get("_e", "$", "map<string,variant>"))
+                            .alias("field", "value"))
+    charts = valid(payloads, CHART)
+    lists = F.map_from_arrays(F.array(*map(F.lit, CHART_LISTS)),
+                              F.array(*[_elements(F.col("_v"), f"$.{name}") for name in CHART_LISTS]))
+    points = (charts.select(*context, F.explode(lists).alias("field", "_pairs"))
+              .select(*context, "field", F.explode("_pairs").alias("_pair"))
+              .select(*context, "field", F.try_variant_get("_pair", "$[1]", "variant").alias("value")))
+    typed = fields.unionByName(points).withColumn("json_type", json_type(F.col("value")))
+    per_payload = typed.groupBy(*context, "field", "json_type").agg(F.count(F.lit(1)).alias("n"))
+    return per_payload.groupBy("endpoint", "field", "json_type").agg(
+        F.sum("n").alias("n_values"), F.count(F.lit(1)).alias("n_payloads"),
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import tables as T
-from quotelake.operators import closes, decode, history, quality, reconcile, returns, snapshots
-from quotelake.operators import models, staging, watchlist
+from quotelake.operators import closes, decode, history, landings, quality, reconcile, returns
+from quotelake.operators import models, snapshots, staging, watchlist
 from quotelake.plans import jobs, marts
 from quotelake.session import new_run_dir
 from quotelake.sources import lake as L
@@ -144,6 +144,11 @@ def implied_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     return closes.implied_fx_rates(closes.daily_close(hist), BENCHMARK_ASSET)
 
 
+def prices_in_home_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return closes.home_currency_closes(closes.daily_close(_history(spark, folder)), QUOTE_CURRENCY,
+                                       BENCHMARK_ASSET)
+
+
 def top_movers_daily(spark: SparkSession, folder: str) -> DataFrame:
     return closes.top_movers(closes.daily_close(_history(spark, folder)), TOP_MOVERS)
 
@@ -158,6 +163,14 @@ def duplicate_history_points(spark: SparkSession, folder: str) -> DataFrame:
     return history.duplicate_history_points(_history(spark, folder))
 
 
+def extend_history_with_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The joined series, stored as a table."""
+    wh = _warehouse(spark, new_run_dir(spark, "joined-history"))
+    series = history.extend_with_snapshots(_history(spark, folder), _snapshots(spark, folder))
+    wh.publish_table(series, wh.analytics("daily_series"))
+    return spark.table(wh.analytics("daily_series"))
+
+
 # Snapshots -------------------------------------------------------------------
 
 def latest_snapshot_per_asset(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,6 +232,11 @@ def configured_asset_quotes(spark: SparkSession, folder: str) -> DataFrame:
                                              QUOTE_CURRENCY, WATCHLIST_AS_OF)
 
 
+def plan_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlist.plan_backfill_requests(_watchlist(spark, folder), _history(spark, folder),
+                                            WATCHLIST_AS_OF)
+
+
 def price_chart_feed(spark: SparkSession, folder: str) -> DataFrame:
     return watchlist.price_chart_feed(_history(spark, folder), _watchlist(spark, folder),
                                       CHART_AS_OF, CHART_DAYS)
@@ -238,6 +256,14 @@ def chart_alignment_audit(spark: SparkSession, folder: str) -> DataFrame:
     return decode.chart_alignment_audit(_payloads(spark, folder))
 
 
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return decode.payload_fields(_payloads(spark, folder))
+
+
+def payload_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landings.payload_latency(_payloads(spark, folder), T.load(spark, folder, T.LANDINGS))
+
+
 def ingest_market_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     lake = new_run_dir(spark, "snapshot-lake") + "/market_data"
     jobs.ingest_market_snapshots(spark, _payloads(spark, folder), lake)

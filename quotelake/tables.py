@@ -8,6 +8,7 @@ PAYLOADS = "payloads"
 MARKET_SNAPSHOTS = "market_snapshots"
 PRICE_HISTORY = "price_history"
 WATCHLIST = "watchlist"
+LANDINGS = "landings"
 
 
 def table_path(folder: str, name: str) -> str:

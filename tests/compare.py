@@ -11,7 +11,7 @@ import duckdb
 
 _WIDE = decimal.Context(prec=60)
 
-TABLES = ("payloads", "market_snapshots", "price_history", "watchlist")
+TABLES = ("payloads", "market_snapshots", "price_history", "watchlist", "landings")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

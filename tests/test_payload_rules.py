@@ -172,3 +172,45 @@ def test_merge_matches_rules(spark, folder):
 def test_tables_load_the_same_rows(spark, folder):
     assert T.load(spark, folder, T.PAYLOADS).count() == pq.read_metadata(
         os.path.join(folder, "payloads.parquet")).num_rows
+
+
+def rule_fields(folder):
+    """Values by endpoint, field and JSON type, from the text's own numbers."""
+    out = {}
+    for row in _payloads(folder):
+        reason, _ = _reason(row)
+        if reason:
+            continue
+        v = json.loads(row["body"], parse_int=lambda _: "integer", parse_float=lambda _: "decimal",
+                       object_pairs_hook=lambda pairs: {k: x if type(x) is not str or x in ("integer", "decimal")
+                                                        else f"text {x}" for k, x in pairs})
+        if row["endpoint"] == "markets":
+            values = [item for e in v for item in e.items()]
+        else:
+            values = [(name, pair[1]) for name in decode.CHART_LISTS for pair in v[name]]
+        for name, value in values:
+            kind = {type(None): "null", bool: "boolean", list: "array", dict: "object"}.get(
+                type(value), value if value in ("integer", "decimal") else "string")
+            n, ids, first, last = out.get((row["endpoint"], name, kind), (0, set(), row["fetched_at"], row["fetched_at"]))
+            out[row["endpoint"], name, kind] = (n + 1, ids | {row["payload_id"]}, min(first, row["fetched_at"]),
+                                                max(last, row["fetched_at"]))
+    return {(*k, n, len(ids), first.replace(tzinfo=None), last.replace(tzinfo=None))
+            for k, (n, ids, first, last) in out.items()}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_fields_and_their_types(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    found = {tuple(r) for r in queries.payload_schema_drift(spark, folder).collect()}
+    assert len(found) > 10 and found == rule_fields(folder)
+
+
+def test_whole_and_decimal_numbers_differ(spark):
+    # A body made up for the test; it names one field twice.
+    body = '[{"a": 5, "b": 5.0, "c": 1e3, "d": null, "A": "5", "e": [1], "f": {"x": 1}, "g": 1, "g": true}, {"a": 12345678901234567890123}]'
+    rows = spark.createDataFrame([(1, "markets", None, "usd", None, body)] * 2, "payload_id long, endpoint string, "
+                                 "asset_id string, vs_currency string, fetched_at timestamp, body string")
+    found = {(r.field, r.json_type): r.n_values for r in decode.payload_fields(rows).collect()}
+    assert found == {("a", "integer"): 2, ("b", "decimal"): 1, ("c", "decimal"): 1, ("d", "null"): 1, ("A", "string"): 1,
+                     ("e", "array"): 1, ("f", "object"): 1, ("g", "boolean"): 1}
+    assert decode.quarantine(rows).count() == 0 and spark.conf.get(decode.REPEATED_NAMES) == "false"

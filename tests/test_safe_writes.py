@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.functions.decimals import mean_nine_places, pct_change
+from quotelake.functions.decimals import mean_nine_places, pct_change, with_mean, with_pct_change
 from quotelake.operators.models import point_anomalies
 from quotelake.plans import queries
 from quotelake.sources import lake as L
@@ -23,6 +24,29 @@ def test_large_quotients_do_not_wrap(spark):
     assert row.down == Decimal("-100.0000000")
 
 
+def test_exact_at_every_size(spark):
+    random.seed(4)
+    context = Context(prec=90)
+
+    def nine(q):
+        return q.quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP, context=context)
+
+    def number():
+        # Like a double's shortest text: 17 digits at most.
+        return Decimal(random.randint(1, 10**random.randint(1, 17))).scaleb(random.randint(-9, 5), context=context)
+
+    pairs = [(Decimal("1e20"), Decimal("3e20")), (Decimal("3e22"), Decimal("0.7")), (Decimal("1e22"), Decimal("1e22")),
+             (Decimal("7000"), Decimal("3e22")), *((number(), number()) for _ in range(400))]
+    pairs = [(a, b) for a, b in pairs if b / a < Decimal("1e18")]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, a decimal(38,9), b decimal(38,9)")
+    for n in (1, 7, 3_000_001):
+        found = with_mean(with_pct_change(rows, "b", "a", "r"), F.col("a"), F.lit(n), "m")
+        for r in found.collect():
+            a, b = pairs[r.i]
+            assert r.r == nine(context.divide(context.subtract(b, a), a)).scaleb(2, context=context), (a, b)
+            assert r.m == nine(context.divide(a, Decimal(n))), (a, n)
+
+
 def test_failed_replacement_keeps_the_old_history(spark, sf0001, scratch):
     history = spark.read.parquet(f"{sf0001}/price_history.parquet")
     store = os.path.join(scratch, "store")
