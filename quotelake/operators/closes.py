@@ -125,42 +125,35 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
                       F.date_from_unix_date(F.col("_w.trough")).alias("trough_date"))
 
 
-# The closed form below scales terms by lam**-j, which must stay far below
-# double overflow. This is the largest natural log of that factor allowed:
-# e**600 is about 1e260, leaving room for squared percent returns.
-EWMA_MAX_LOG_SCALE = 600.0
-
-
-def ewma_max_returns(lam: float) -> int:
-    """Most returns per series the closed-form EWMA evaluates for ``lam``
-    (about 9,700 daily returns, 26 years, at 0.94)."""
-    if not 0.0 < lam < 1.0:
-        raise ValueError("lam must lie strictly between 0 and 1")
-    return int(EWMA_MAX_LOG_SCALE // -math.log(lam))
-
-
 def ewma_volatility(closes: DataFrame, lam: float = 0.94) -> DataFrame:
     """Exponentially weighted volatility of close-to-close returns.
 
     r = (close / prev - 1) * 100 where prev is the latest earlier non-zero
     close. The first return seeds the variance with r**2; each later one gives
-    lam * previous + (1 - lam) * r**2. The recursion is evaluated in closed
-    form as lam**n * running_sum(w_j * lam**-j * r_j**2), a plain running sum
-    over the series' daily rows. A series with more than
-    :func:`ewma_max_returns` returns raises an error instead of overflowing.
+    lam * previous + (1 - lam) * r**2. So a return weighs lam**age, and the
+    variance is a running sum of terms scaled by lam**-j. That scale would
+    overflow in a long series, so it starts again with each block of returns,
+    and a block adds what the two blocks before it have left. Older returns
+    weigh less than 1e-250.
     """
+    if not 0.0 < lam < 1.0:
+        raise ValueError("lam must lie strictly between 0 and 1")
+    # lam**size is about e**-300.
+    size = max(1, int(300 / -math.log(lam)))
     prev = F.last(F.when(F.col("close") != 0, F.col("close")), ignorenulls=True).over(
         _by_day().rowsBetween(Window.unboundedPreceding, -1))
     rets = (closes.withColumn("_prev", prev).where(F.col("_prev").isNotNull())
             .withColumn("return_pct", (F.col("close") / F.col("_prev") - 1) * 100))
-    j = F.row_number().over(_by_day())
-    rets = rets.withColumn("_j", j)
-    guarded_j = F.when(F.col("_j") > ewma_max_returns(lam), F.raise_error(F.lit(
-        "series too long for the closed-form EWMA"))).otherwise(F.col("_j")).cast("double")
-    weight = F.when(F.col("_j") == 1, F.lit(1.0)).otherwise(F.lit(1.0 - lam))
-    term = weight * F.pow(F.lit(lam), -guarded_j) * F.col("return_pct") * F.col("return_pct")
-    running = F.sum(term).over(_by_day().rowsBetween(Window.unboundedPreceding, 0))
-    variance = F.pow(F.lit(lam), F.col("_j").cast("double")) * running
+    j = F.row_number().over(_by_day()) - 1
+    rets = rets.withColumn("_j", j).withColumns({
+        "_block": F.floor(F.col("_j") / size).cast("int"), "_at": (F.col("_j") % size + 1).cast("double")})
+    weight = F.when(F.col("_j") == 0, F.lit(1.0)).otherwise(F.lit(1.0 - lam)) * F.col("return_pct") * F.col("return_pct")
+    rets = rets.withColumns({"_up": weight * F.pow(F.lit(lam), -F.col("_at")),
+                             "_left": weight * F.pow(F.lit(lam), size - F.col("_at"))})
+    here = F.sum("_up").over(_by_day([*SERIES, "_block"]).rowsBetween(Window.unboundedPreceding, 0))
+    blocks = Window.partitionBy(*SERIES).orderBy("_block")
+    before = [F.coalesce(F.sum("_left").over(blocks.rangeBetween(-k, -k)), F.lit(0.0)) * lam ** (size * (k - 1)) for k in (1, 2)]
+    variance = F.pow(F.lit(lam), F.col("_at")) * (here + before[0] + before[1])
     return rets.select(*SERIES, "day", "return_pct", F.sqrt(variance).alias("ewma_vol_pct"))
 
 

@@ -20,6 +20,7 @@ from quotelake.operators import closes, decode, history, landings, quality, reco
 from quotelake.operators import models, snapshots, staging, watchlist
 from quotelake.plans import jobs, marts
 from quotelake.session import new_run_dir
+from quotelake.sources import compaction
 from quotelake.sources import lake as L
 from quotelake.sources.warehouse import Warehouse
 from quotelake.streaming import jobs as S
@@ -256,6 +257,10 @@ def chart_alignment_audit(spark: SparkSession, folder: str) -> DataFrame:
     return decode.chart_alignment_audit(_payloads(spark, folder))
 
 
+def compact_snapshot_lake(spark: SparkSession, folder: str) -> DataFrame:
+    return compaction.compact_snapshots(_snapshots(spark, folder), new_run_dir(spark, "compacted-lake"))
+
+
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return decode.payload_fields(_payloads(spark, folder))
 
@@ -397,12 +402,10 @@ def stream_null_price_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily bars the continuous job has emitted: the days its watermark has
-    closed."""
+    """Bars of the complete days, after the continuous job caught up."""
     root = new_run_dir(spark, "stream-bars")
-    S.run_until_caught_up(S.start_daily_bars(S.daily_bars(_history_stream(spark, folder)),
-                                             f"{root}/bars", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/bars")
+    S.run_until_caught_up(S.start_daily_bars(_history_stream(spark, folder), f"{root}/bars", f"{root}/checkpoint"))
+    return S.complete_bars(spark, f"{root}/bars")
 
 
 # Learned views ---------------------------------------------------------------

@@ -8,6 +8,7 @@ harmless because each sink is idempotent:
   the lake already holds;
 * the history merge upserts each micro-batch with the batch merge, which
   gives the same table when a batch is applied twice;
+* daily bars are merged into a day store that remembers the last batch;
 * running aggregates keep their state in the state store and rewrite a small
   result table (one row per series) after each micro-batch.
 
@@ -26,13 +27,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 CATCH_UP = {"availableNow": True}
 
+from quotelake.functions.timeparts import MS_PER_DAY, utc_day_from_ms
 from quotelake.operators import decode
 from quotelake.session import checkpointed
+from quotelake.sources import daystore
 from quotelake.sources import lake as L
 from quotelake.sources.files import file_names, try_read
 
 PAYLOAD_SCHEMA = ("payload_id bigint, endpoint string, asset_id string, vs_currency string, "
                   "days int, fetched_at timestamp, body string")
+BAR_SCHEMA = ("asset_id string, vs_currency string, price_date date, open double, high double, low double, "
+              "close double, close_ms bigint, n_points bigint")
 HISTORY_SCHEMA = ("asset_id string, price_date string, price double, market_cap double, "
                   "volume double, vs_currency string, observed_ms bigint")
 
@@ -134,29 +139,55 @@ def start_running_table(aggregate: DataFrame, out: str, checkpoint: str,
             .trigger(**trigger).start())
 
 
-def daily_bars(history: DataFrame, late_by: str = "1 day") -> DataFrame:
-    """Daily open/high/low/close per series, emitted once the watermark
-    (latest event time minus ``late_by``) passes the end of the UTC day.
-    Points later than the watermark are not counted."""
-    points = (_series(history)
-              .withColumn("_ts", F.timestamp_millis("observed_ms"))
-              .withWatermark("_ts", late_by))
+def _bars_of(points: DataFrame) -> DataFrame:
+    """What some points add to the bars of their UTC days."""
     priced = F.when(F.col("price").isNotNull(), F.struct("observed_ms", "price"))
-    return points.groupBy("asset_id", "vs_currency", F.window("_ts", "1 day")).agg(
-        F.min(priced).alias("_open"), F.max(priced).alias("_close"),
-        F.max("price").alias("high"), F.min("price").alias("low"),
-        F.count(F.lit(1)).alias("n_points"))
-
-
-def start_daily_bars(bars: DataFrame, out: str, checkpoint: str,
-                     trigger: dict = CATCH_UP) -> StreamingQuery:
-    rows = bars.select(
-        "asset_id", "vs_currency",
-        F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400)
-                              .cast("int")).alias("price_date"),
-        F.col("_open.price").alias("open"), "high", "low",
-        F.col("_close.price").alias("close"), F.col("_close.observed_ms").alias("close_ms"),
-        "n_points")
-    return (rows.writeStream.format("parquet").outputMode("append")
+    return _series(points).groupBy("asset_id", "vs_currency", utc_day_from_ms("observed_ms").alias("price_date")).agg(
+        F.min(priced).alias("first"), F.max(priced).alias("last"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.count(F.lit(1)).alias("n_points"), F.max("observed_ms").alias("seen_ms"))
+
+
+def merge_bars(points: DataFrame, batch_id: int, store: str) -> None:
+    """Add a micro-batch of history points to the stored daily bars.
+
+    Only the days that the batch holds points of are rewritten, all at once and
+    marked with the batch, so that a batch which is delivered again after a
+    failure is not counted twice.
+    """
+    spark = points.sparkSession
+    new = checkpointed(_bars_of(points).withColumn("batch", F.lit(batch_id).cast("bigint")))
+    if new.isEmpty():
+        return
+    # At most one for each day of the calendar.
+    days = [row.price_date for row in new.select(F.col("price_date").cast("string")).distinct().collect()]
+    known = daystore.read_version(spark, store, folders=[daystore.day_folder(day) for day in days])
+    if known is not None:
+        if not known.where(F.col("batch") >= batch_id).isEmpty():
+            return
+        new = known.unionByName(new).groupBy("asset_id", "vs_currency", "price_date").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"),
+            F.min("low").alias("low"), F.sum("n_points").alias("n_points"), F.max("seen_ms").alias("seen_ms"),
+            F.max("batch").alias("batch"))
+    daystore.write_days(new, F.col("price_date"), store, ["asset_id", "vs_currency"])
+
+
+def start_daily_bars(history: DataFrame, store: str, checkpoint: str, trigger: dict = CATCH_UP) -> StreamingQuery:
+    """Keep daily open/high/low/close bars of all points that arrive. A point
+    that comes late, however late, corrects the bar of its day."""
+    return (history.writeStream.foreachBatch(lambda batch, batch_id: merge_bars(batch, batch_id, store))
             .option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start(out))
+            .trigger(**trigger).start())
+
+
+def complete_bars(spark: SparkSession, store: str, late_by_ms: int = MS_PER_DAY) -> DataFrame:
+    """The bars of complete days: those that ended at least ``late_by_ms``
+    before the latest point seen. They don't depend on how points were split
+    into batches, or on their order."""
+    bars = daystore.read_version(spark, store)
+    if bars is None:
+        return spark.createDataFrame([], BAR_SCHEMA)
+    latest = bars.agg(F.max("seen_ms")).first()[0]
+    day_end = (F.unix_date("price_date").cast("long") + 1) * MS_PER_DAY
+    return bars.where(day_end + late_by_ms <= latest).select(
+        "asset_id", "vs_currency", "price_date", F.col("first.price").alias("open"), "high", "low",
+        F.col("last.price").alias("close"), F.col("last.observed_ms").alias("close_ms"), "n_points")

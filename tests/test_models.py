@@ -69,30 +69,20 @@ def test_ewma_matches_recursion_per_day(spark):
         assert math.isclose(r.ewma_vol_pct, expected[(r.asset_id, d)], rel_tol=1e-9)
 
 
-def test_ewma_guard_follows_lambda(spark):
-    lam = 0.5
-    limit = closes.ewma_max_returns(lam)
-    rng = random.Random(9)
-
-    def series(n_returns):
-        price, variance, rows = 10.0, None, [_row("z", 0, 10.0)]
-        for d in range(1, n_returns + 1):
-            new = price * math.exp(rng.gauss(0, 0.05))
-            r = (new / price - 1) * 100
-            variance = r * r if variance is None else lam * variance + (1 - lam) * r * r
-            rows.append(_row("z", d, new))
-            price = new
-        return closes.daily_close(spark.createDataFrame(rows, SCHEMA)), math.sqrt(variance)
-
-    fits, last_vol = series(limit)
-    got = closes.ewma_volatility(fits, lam).orderBy("day").collect()
-    assert len(got) == limit
-    assert math.isclose(got[-1].ewma_vol_pct, last_vol, rel_tol=1e-9)
-    too_long, _ = series(limit + 1)
-    with pytest.raises(Exception, match="too long"):
-        closes.ewma_volatility(too_long, lam).collect()
+def test_ewma_with_a_fast_decay_has_no_length_limit(spark):
+    lam, rng = 0.5, random.Random(9)
+    price, variance, rows = 10.0, None, [_row("z", 0, 10.0)]
+    for d in range(1, 2000):
+        new = price * math.exp(rng.gauss(0, 0.05))
+        r = (new / price - 1) * 100
+        variance = r * r if variance is None else lam * variance + (1 - lam) * r * r
+        rows.append(_row("z", d, new))
+        price = new
+    daily = closes.daily_close(spark.createDataFrame(rows, SCHEMA))
+    got = closes.ewma_volatility(daily, lam).orderBy("day").collect()
+    assert len(got) == 1999 and math.isclose(got[-1].ewma_vol_pct, math.sqrt(variance), rel_tol=1e-9)
     with pytest.raises(ValueError):
-        closes.ewma_max_returns(1.0)
+        closes.ewma_volatility(daily, 1.0)
 
 
 def test_planted_bad_ticks_are_found(spark):

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+
+from pyspark.sql import functions as F
 
 from quotelake.operators import closes
 
@@ -80,3 +83,20 @@ def test_rolling_beta_by_hand(spark):
         assert r.n_days == min(4, r.day.day - (1 if r.asset_id == "double" else 7))
         assert math.isclose(r.beta, 2.0, rel_tol=1e-9)
         assert math.isclose(r.correlation, 1.0, rel_tol=1e-9)
+
+
+def test_ewma_of_a_very_long_series_follows_the_recursion(spark):
+    random.seed(2)
+    # Long stretches without any move, and more days than one block holds.
+    prices = [100.0]
+    for i in range(20_000):
+        prices.append(prices[-1] * (1 if 3000 < i < 9000 else random.uniform(0.95, 1.052)))
+    days = spark.createDataFrame([("a", "usd", i, p) for i, p in enumerate(prices)],
+                                 "asset_id string, vs_currency string, n int, close double")
+    found = closes.ewma_volatility(days.withColumn("day", F.date_from_unix_date("n")), 0.94).orderBy("day").collect()
+    variance = None
+    for row, before, after in zip(found, prices, prices[1:], strict=False):
+        r = (after / before - 1) * 100
+        variance = r * r if variance is None else 0.94 * variance + 0.06 * r * r
+        assert math.isclose(row.ewma_vol_pct, math.sqrt(variance), rel_tol=1e-9, abs_tol=1e-100)
+    assert len(found) == 20_000

@@ -89,3 +89,18 @@ def test_streamed_daily_bars_match_batch_bars_for_closed_days(spark, sf001):
     assert _rows(common.select(*batch.columns)) == _rows(
         batch.join(bars.select("asset_id", "vs_currency", "price_date"),
                    ["asset_id", "vs_currency", "price_date"]).select(*batch.columns))
+
+
+def test_bars_do_not_depend_on_batches_or_late_points(spark, sf0001, scratch):
+    history = spark.read.parquet(f"{sf0001}/price_history.parquet")
+    # The oldest points come last, months late.
+    parts = [history.where("observed_ms >= 1767225600000 and price > 1"), history.where("observed_ms >= 1767225600000 and not price > 1"),
+             history.where("observed_ms >= 1767225600000 and price is null"), history.where("observed_ms < 1767225600000")]
+    S.merge_bars(history, 0, f"{scratch}/one")
+    for number, part in enumerate(parts):
+        S.merge_bars(part, number, f"{scratch}/four")
+        # A batch that comes again after a failure adds nothing.
+        S.merge_bars(part, number, f"{scratch}/four")
+    once, split = (S.complete_bars(spark, f"{scratch}/{name}") for name in ("one", "four"))
+    assert once.count() > 100 and _rows(once) == _rows(split)
+    assert S.complete_bars(spark, f"{scratch}/none").count() == 0
