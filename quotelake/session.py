@@ -75,17 +75,12 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
-# Rows that one task writes at most, so that files stay at a few hundred MB,
-# and rows from which on a further task is worth its file.
+# Rows that one task writes at most, so that files stay at a few hundred MB.
 MOST_ROWS_PER_WRITER = 4_000_000
-LEAST_ROWS_PER_WRITER = 50_000
 
 
-def write_parallelism(spark: SparkSession, n_rows: int | None = None) -> int:
-    """How many tasks lay out a table of ``n_rows`` being written: as many as
-    the session's shuffle partitions, fewer for few rows, and more when each
-    would have too many. Without a row count, the shuffle partitions."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if n_rows is None:
-        return partitions
-    return max(1, min(partitions, n_rows // LEAST_ROWS_PER_WRITER), -(-n_rows // MOST_ROWS_PER_WRITER))
+def write_parallelism(spark: SparkSession, n_rows: int = 0) -> int:
+    """How many tasks lay out a table of ``n_rows`` in day folders: as many as
+    the session's shuffle partitions, and more when each would have too many
+    rows. Few rows are spread, too: every day is a file of its own anyway."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // MOST_ROWS_PER_WRITER))
