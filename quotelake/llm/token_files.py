@@ -73,15 +73,15 @@ class WordEncoder:
 
     A space before a visible character always begins a new piece of the
     tokenizer's split, so text can be encoded word by word and repeated words
-    are looked up. Texts where a space is followed by more white space go to
-    the tokenizer whole.
+    are looked up. Texts where a space is followed by more white space, or that
+    hold a special token, go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = size = self.tokenizer.get_vocab_size()
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ")
                                 for i in range(size)])
@@ -118,7 +118,7 @@ class WordEncoder:
             # The first word has no space before it.
             first, *words = text.split(" ")
             own = set(words)
-            if any(not w or w[0].isspace() for w in own):
+            if any(not w or w[0].isspace() for w in own) or any(token in text for token in self.special):
                 split.append(None)
                 whole.append(text)
             else:
