@@ -27,7 +27,8 @@ ACCOUNT_CUES = ["account", "acct", "konto", "compte", "cuenta"]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
+_NUMBER = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"://[^\s<>\"'|]*[^\s<>\"'|.,;:!?)\]]")
@@ -39,6 +40,12 @@ def _digits(text: str) -> list[int]:
     return [int(c) for c in text if "0" <= c <= "9"]
 
 
+def is_ip(text: str) -> bool:
+    """No part is above 255; leading zeros are fine."""
+    parts = [part.lstrip("0") for part in text.split(".")]
+    return all(len(part) < 4 and int(part or 0) <= 255 for part in parts)
+
+
 def is_card(text: str) -> bool:
     """14 to 19 digits whose Luhn sum ends in 0."""
     digits = _digits(text)[::-1]
@@ -73,11 +80,16 @@ def find_spans(text: str, anchors) -> list[tuple[str, int, int]]:
     for last, (anchor, length) in anchors.iter(text):
         at = last + 1 - length
         if anchor == "digit":
-            for kind, pattern in (("ip", _IP), ("card", _CARD)):
-                if at >= done[kind] and (m := pattern.match(text, at)):
-                    done[kind] = m.end()
-                    if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")) if kind == "ip" else is_card(m[0]):
-                        found.append((kind, at, m.end()))
+            if at >= done["ip"]:
+                m = _IP.match(text, at)
+                # Without a match here, the later digits of the number have none either.
+                done["ip"] = (m or _NUMBER.match(text, at)).end()
+                if m and is_ip(m[0]):
+                    found.append(("ip", at, m.end()))
+            if at >= done["card"] and (m := _CARD.match(text, at)):
+                done["card"] = m.end()
+                if is_card(m[0]):
+                    found.append(("card", at, m.end()))
         elif anchor == "email":
             start = at
             while start > done["email"] and text[start - 1] in _LOCAL:
