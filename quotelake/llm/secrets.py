@@ -8,7 +8,7 @@ All steps are SQL functions. Offsets count code points, ends are exclusive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.session import new_run_dir
@@ -32,29 +32,30 @@ LEDGER = ("blob string, rule_version int, "
           "spans array<struct<start:int,rank:int,end:int,kind:string>>")
 
 
-def _spans(kind: str, rank: int, pattern: str) -> Column:
-    """Spans of all matches: the lengths of the gaps and matches before give the start."""
-    matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    gaps = F.split("text", pattern, -1)
-    ends = F.aggregate(F.arrays_zip(gaps.alias("gap"), matches.alias("match")),
-                       F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>"),
-                       lambda done, x: F.when(x.match.isNull(), done).otherwise(F.concat(done, F.array(F.struct(
-                           (F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) + F.length(x.gap)).alias("start"),
-                           F.lit(rank).alias("rank"),
-                           (F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) + F.length(x.gap)
-                            + F.length(x.match)).alias("end"),
-                           F.lit(kind).alias("kind"), x.match.alias("value"))))))
-    if kind == "assign":
-        ends = F.filter(ends, lambda s: F.length(F.regexp_extract(s.value, pattern, 2)) >= LEAST_ASSIGNED)
-    plain = F.transform(ends, lambda s: F.struct(s.start.alias("start"), s["rank"].alias("rank"),
-                                                 s.end.alias("end"), s.kind.alias("kind")))
-    return F.when(F.col("text").rlike(pattern), plain)
+def _matches(rank: int, kind: str, pattern: str) -> Column:
+    """The matches of a rule in order, each with the length of the gap before it."""
+    pieces = F.arrays_zip(F.split("text", pattern, -1).alias("gap"),
+                          F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"))
+    found = F.transform(F.filter(pieces, lambda x: x.match.isNotNull()), lambda x, i: F.struct(
+        F.lit(rank).alias("rank"), i.alias("place"), F.length(x.gap).alias("gap"),
+        F.length(x.match).alias("length"),
+        (F.length(F.regexp_extract(x.match, pattern, 2)) >= LEAST_ASSIGNED if kind == "assign"
+         else F.lit(True)).alias("valid")))
+    return F.coalesce(F.when(F.col("text").rlike(pattern), found), F.array())
 
 
 def scan(blobs: DataFrame) -> DataFrame:
-    """Add ``spans`` to a table with ``text``; no spans give an empty array."""
-    found = [F.coalesce(_spans(kind, i, rule), F.array()) for i, (kind, rule) in enumerate(RULES.items())]
-    return blobs.withColumn("spans", F.array_sort(F.concat(*found)))
+    """``blob`` and ``spans`` of a table with distinct ``blob`` and ``text``; no
+    spans give an empty array. A span starts where the gaps and matches before
+    it end, so a running sum over the matches of a text places all of them."""
+    found = F.flatten(F.array(*(_matches(i, kind, rule) for i, (kind, rule) in enumerate(RULES.items()))))
+    before = Window.partitionBy("blob", "m.rank").orderBy("m.place")
+    placed = blobs.select("blob", F.explode_outer(found).alias("m")).withColumn(
+        "end", F.sum(F.col("m.gap") + F.col("m.length")).over(before).cast("int"))
+    kind = F.element_at(F.array(*map(F.lit, RULES)), F.col("m.rank") + 1)
+    span = F.struct((F.col("end") - F.col("m.length")).alias("start"), F.col("m.rank").alias("rank"), "end",
+                    kind.alias("kind"))
+    return placed.groupBy("blob").agg(F.array_sort(F.collect_list(F.when(F.col("m.valid"), span))).alias("spans"))
 
 
 def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:
@@ -62,7 +63,8 @@ def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:
 
     ``ledger`` is a folder that keeps earlier scans; it is created by the first
     run, and each run adds what was new to it. A null text counts as empty.
-    Repeated rows stay; other columns are left out.
+    Repeated rows stay; other columns are left out. Contents that two runs at
+    once have both added count once.
     """
     spark = docs.sparkSession
     versions = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
@@ -74,7 +76,7 @@ def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:
         "blob", F.lit(RULE_VERSION).alias("rule_version"), "spans").write.mode("append").parquet(ledger)
     spark.catalog.refreshByPath(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger).where(
-        (F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0))
+        (F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0)).dropDuplicates(["blob"])
     return versions.select("doc_id", "blob").join(known.select("blob", "spans"), "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", F.array()).alias("spans"))
 
