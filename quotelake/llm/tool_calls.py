@@ -14,12 +14,17 @@ import json
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from quotelake.llm.storage import stored
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
-          "object": dict, "array": list}
+          "object": dict, "array": list, "null": type(None)}
+
+
+def _has_type(value, kind: str) -> bool:
+    # In Python a bool is an int, in JSON it is not a number.
+    return isinstance(value, _TYPES.get(kind, object)) and (not isinstance(value, bool) or kind not in ("integer", "number"))
 
 
 def argument_fault(text: str | None, schema: dict | None) -> str | None:
@@ -39,10 +44,11 @@ def argument_fault(text: str | None, schema: dict | None) -> str | None:
     for name, value in sorted(values.items()):
         if name not in known:
             return f"unexpected {name}"
-        kind = known[name]["type"]
-        # In Python a bool is an int, in JSON it is not a number.
-        if not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind != "boolean"):
-            return f"{name} is not {kind}"
+        # A property may allow one type, several or any.
+        kinds = known[name].get("type") if isinstance(known[name], dict) else None
+        kinds = [kinds] if isinstance(kinds, str) else kinds
+        if kinds and not any(_has_type(value, kind) for kind in kinds):
+            return f"{name} is not {' or '.join(kinds)}"
     return None
 
 
@@ -53,20 +59,23 @@ def canonical(value) -> str:
 
 def levels(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``level``: 0 for a call that needs no other
-    call of its conversation, else one more than the call it needs. Calls in a
-    circle have no level. Takes as many steps as the longest chain."""
-    calls = calls.select("conv_id", "call_id", "needs")
-    keys = calls.select("conv_id", F.col("call_id").alias("needs")).distinct()
-    waiting = stored(calls.join(keys, ["conv_id", "needs"], "left_semi"), "waiting-calls")
-    ready = calls.join(waiting.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti")
-    ready = stored(ready.select("conv_id", "call_id", F.lit(0).alias("level")).distinct(), "call-levels")
+    call of its conversation, else one more than the highest level among the
+    calls in its array ``needs``. Calls in a circle, or behind one, have no
+    level. Takes as many steps as there are levels; each one drops the needs
+    that are met, so the table shrinks."""
+    key = ["conv_id", "call_id"]
+    known = calls.select("conv_id", F.col("call_id").alias("needs"))
+    unmet = stored(calls.select(*key, F.explode("needs").alias("needs")).distinct().join(
+        known, ["conv_id", "needs"], "left_semi"), "unmet-needs")
+    ready = stored(calls.select(*key).join(unmet, key, "left_anti").withColumn("level", F.lit(0)), "call-levels")
     done, level = ready, 0
-    while not ready.isEmpty():
+    while not unmet.isEmpty() and not ready.isEmpty():
         level += 1
-        ready = stored(waiting.join(ready.select("conv_id", F.col("call_id").alias("needs")),
-                                    ["conv_id", "needs"]).select(
-            "conv_id", "call_id", F.lit(level).alias("level")).distinct(), "call-levels")
-        done = done.unionByName(ready)
+        left = stored(unmet.join(ready.select("conv_id", F.col("call_id").alias("needs")),
+                                 ["conv_id", "needs"], "left_anti"), "unmet-needs")
+        ready = stored(unmet.select(*key).distinct().join(left, key, "left_anti").withColumn(
+            "level", F.lit(level)), "call-levels")
+        done, unmet = done.unionByName(ready), left
     return done
 
 
@@ -75,14 +84,15 @@ def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     """Messages, calls and results of all conversations as JSON rows.
 
     ``messages``: conv_id, turn, role, text. ``calls``: conv_id, turn, call_id,
-    name, arguments (JSON) and needs (a call_id or null). ``results``: conv_id,
+    name, arguments (JSON) and needs (a call_id, an array of them, or null). ``results``: conv_id,
     call_id, content. ``schemas`` has a JSON schema per tool name.
 
     Returns ``conv_id``, ``turn``, ``level``, ``call_id``, ``role_order``,
     ``json`` and ``fault``. Faults: wrong arguments, ``no result``, ``no call``
-    (a result without a call; its turn is null) and ``circular``. Faulty rows
-    are kept. Nulls in texts become JSON nulls; a null call_id matches nothing.
-    Repeated calls or results are taken once, of differing ones the smallest.
+    (a result without a call; its turn is null), ``circular`` and ``no id`` (a
+    call without call_id or conv_id). Faulty rows are kept. Nulls in texts become
+    JSON nulls. Calls or results that repeat an id are taken once, of differing
+    ones the smallest; those without an id match nothing and all stay.
     """
     @F.arrow_udf(StringType())
     def said(role: pa.Array, text: pa.Array) -> pa.Array:
@@ -111,11 +121,19 @@ def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
                          for n, a in zip(name.to_pylist(), arguments.to_pylist())], pa.string())
 
     key = ["conv_id", "call_id"]
-    one_call = calls.groupBy(key).agg(F.min(F.struct("turn", "name", "arguments", "needs")).alias("c")).select(
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    if not isinstance(calls.schema["needs"].dataType, ArrayType):
+        calls = calls.withColumn("needs", F.array("needs"))
+    one_call = calls.where(named).groupBy(key).agg(F.min(F.struct("turn", "name", "arguments", "needs")).alias("c")).select(
         *key, "c.*")
-    one_result = results.groupBy(key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    one_result = results.where(named).groupBy(key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     linked = stored(one_call.withColumn("asked", F.lit(True)).join(one_result, key, "full").join(
         levels(one_call), key, "left"), "linked-calls")
+    loose_calls = calls.where(~named).select(*key, "turn", "name", "arguments", F.lit(0).alias("level"),
+                                             F.lit(True).alias("asked"))
+    loose_results = results.where(~named).select(*key, "content", F.lit(True).alias("answered"))
+    linked = linked.unionByName(loose_calls, allowMissingColumns=True).unionByName(
+        loose_results, allowMissingColumns=True)
     none = F.lit(None).cast("string")
     plain = messages.select("conv_id", "turn", F.lit(-1).alias("level"), none.alias("call_id"),
                             F.lit(0).alias("role_order"), said("role", "text").alias("json"),
@@ -123,7 +141,7 @@ def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     asked = linked.where("asked").withColumn("wrong", fault("name", "arguments")).select(
         "conv_id", "turn", "level", "call_id", F.lit(1).alias("role_order"),
         called("call_id", "name", "arguments").alias("json"),
-        F.coalesce("wrong", F.when(F.col("level").isNull(), "circular"),
+        F.coalesce(F.when(~named, "no id"), "wrong", F.when(F.col("level").isNull(), "circular"),
                    F.when(F.col("answered").isNull(), "no result")).alias("fault"))
     answered = linked.where("answered").select(
         "conv_id", "turn", "level", "call_id", F.lit(2).alias("role_order"),
