@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.llm.storage import stored
 from quotelake.llm.words import BYTE_VALUES, blocks, utf8
+from quotelake.operators.series import attach_per_key
 
 BUCKETS = 2048
 CENTROIDS = 4
 # Labelled texts that the model is fitted on, per language, at most.
 SAMPLE_ROWS = 400
-# Languages that are learned, the most frequent first.
-MOST_LANGUAGES = 200
+# Texts that are drawn first, as a multiple of SAMPLE_ROWS.
+DRAWN_TIMES = 4
 # Share of a centroid's own members that lie beyond its rejection distance.
 REJECTED_SHARE = 0.005
 UNKNOWN = "und"
@@ -84,43 +86,76 @@ def _sampled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["lang", "counts"])
 
 
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each bucket occurs; bucket -1 counts the texts."""
+    for batch in batches:
+        if batch.num_rows:
+            counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).reshape(-1, BUCKETS)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(-1, BUCKETS)),
+                pa.array(np.append(len(counts), (counts > 0).sum(axis=0)).astype(np.int64))], ["bucket", "n"])
+
+
+def _clustered(table: pa.Table, idf: np.ndarray) -> pa.Table:
+    """The centroids of one language, and the least cosine of each."""
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, BUCKETS)
+    # The order of the rows must not change the result.
+    own = _unit(np.log1p(counts[np.lexsort(counts.T)]) * idf)
+    # Start from members far from each other.
+    chosen = [own.mean(axis=0)]
+    for _ in range(min(CENTROIDS, len(own)) - 1):
+        chosen.append(own[(own @ _unit(np.array(chosen)).T).max(axis=1).argmin()])
+    found = _unit(np.array(chosen))
+    for _ in range(15):
+        member = (own @ found.T).argmax(axis=1)
+        found = _unit(np.array([own[member == k].mean(axis=0) if (member == k).any() else found[k]
+                                for k in range(len(found))]))
+    member = (own @ found.T).argmax(axis=1)
+    used = np.unique(member)
+    return pa.table({
+        "lang": pa.array([table["lang"][0].as_py()] * len(used), pa.string()),
+        "centre": pa.array([found[k].astype(np.float32).tobytes() for k in used], pa.binary()),
+        "least": pa.array([np.quantile(own[member == k] @ found[k], REJECTED_SHARE) for k in used], pa.float64())})
+
+
+def sample_texts(usable: DataFrame) -> DataFrame:
+    """SAMPLE_ROWS distinct texts per ``lang``, or all where there are fewer.
+
+    A hash of the text decides. The estimated number of distinct texts of a
+    language gives a bound for the hash that lets a few times as many pass as
+    are needed, so that no task ranks all texts of a frequent language.
+    """
+    drawn = usable.withColumn("draw", F.xxhash64("text"))
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("n_texts")
+    few = attach_per_key(drawn, stored(sizes, "languages"), ["lang"], stored=True).where(
+        (F.col("n_texts") < 2 * DRAWN_TIMES * SAMPLE_ROWS) | (place < DRAWN_TIMES * SAMPLE_ROWS))
+    first = Window.partitionBy("lang").orderBy("draw")
+    return few.groupBy("lang", "draw").agg(F.min("text").alias("text")).withColumn(
+        "place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_ROWS).select("text", "lang")
+
+
 def fit_languages(docs: DataFrame) -> Centroids | None:
     """Learn centroids from ``text`` and ``lang``, of SAMPLE_ROWS whole texts
-    per language drawn by a hash of the text. Rows where either is null or the
-    text has no letter are left out; None if no rows remain."""
+    for each language that occurs. Each language is clustered in a task of its
+    own. Rows where either is null or the text has no letter are left out; None
+    if no rows remain."""
     usable = docs.select("text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
-    known = [r[0] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(
-        MOST_LANGUAGES).collect()]
-    if not known:
+    rows = stored(sample_texts(usable).mapInArrow(_sampled_counts, "lang string, counts binary"), "language-sample")
+    found = dict(rows.mapInArrow(_document_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect())
+    if not found:
         return None
-    drawn = Window.partitionBy("lang").orderBy("draw", "text")
-    rows = usable.where(F.col("lang").isin(known)).withColumn("draw", F.xxhash64("text")).withColumn(
-        "place", F.row_number().over(drawn)).where(F.col("place") <= SAMPLE_ROWS).select(
-        "text", "lang").mapInArrow(_sampled_counts, "lang string, counts binary").toArrow()
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(-1, BUCKETS)
-    langs = np.array(rows["lang"].to_pylist())
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    vectors = _unit(np.log1p(counts) * idf)
-    languages = sorted(set(langs))
-    centres, owner, least = [], [], []
-    for number, lang in enumerate(languages):
-        own = vectors[langs == lang]
-        # Start from members far from each other.
-        chosen = [own.mean(axis=0)]
-        for _ in range(min(CENTROIDS, len(own)) - 1):
-            chosen.append(own[(own @ _unit(np.array(chosen)).T).max(axis=1).argmin()])
-        found = _unit(np.array(chosen))
-        for _ in range(15):
-            member = (own @ found.T).argmax(axis=1)
-            found = _unit(np.array([own[member == k].mean(axis=0) if (member == k).any() else found[k]
-                                    for k in range(len(found))]))
-        member = (own @ found.T).argmax(axis=1)
-        for k in np.unique(member):
-            centres.append(found[k])
-            owner.append(number)
-            least.append(np.quantile(own[member == k] @ found[k], REJECTED_SHARE))
-    return Centroids(languages, idf.astype(np.float32), np.array(centres, np.float32),
-                     np.array(owner), np.array(least))
+    idf = np.log((1 + found[-1]) / (1 + np.array([found[i] for i in range(BUCKETS)]))) + 1
+
+    def clustered(table: pa.Table) -> pa.Table:
+        return _clustered(table, idf)
+
+    centres = rows.groupBy("lang").applyInArrow(
+        clustered, "lang string, centre binary, least double").orderBy("lang", "centre").toArrow()
+    languages = sorted(set(centres["lang"].to_pylist()))
+    return Centroids(languages, idf.astype(np.float32),
+                     np.frombuffer(b"".join(centres["centre"].to_pylist()), np.float32).reshape(-1, BUCKETS),
+                     np.searchsorted(languages, centres["lang"].to_pylist()), centres["least"].to_numpy())
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
