@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import tables as T
-from quotelake.operators import closes, decode, history, landings, quality, reconcile, returns
+from quotelake.operators import closes, decode, history, landings, liquidity, quality, reconcile, returns
 from quotelake.operators import models, snapshots, staging, watchlist
-from quotelake.plans import jobs, marts
+from quotelake.plans import jobs, marts, testsets
 from quotelake.session import new_run_dir
-from quotelake.sources import compaction
+from quotelake.sources import compaction, versions
 from quotelake.sources import lake as L
 from quotelake.sources.warehouse import Warehouse
+from quotelake.streaming import alerts
 from quotelake.streaming import jobs as S
 
 # Parameters the queries are defined with.
@@ -36,6 +37,7 @@ DAILY_RUN_HOURS = 24
 TOP_PAGE = 4
 TOP_MOVERS = 5
 EWMA_LAMBDA = 0.94
+TEST_SHARE_PERCENT = 5
 
 
 def _history(spark, folder):
@@ -345,6 +347,33 @@ def advance_history_marts(spark: SparkSession, folder: str) -> DataFrame:
     return marts.advance_history_marts(spark, _payloads(spark, folder), root + "/history", wh)
 
 
+def preview_mart_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.preview_mart_changes(_history(spark, folder), _payloads(spark, folder),
+                                      new_run_dir(spark, "mart-changes"))
+
+
+def versioned_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value reported for a history point, with the period it held."""
+    store = new_run_dir(spark, "history-versions")
+    versions.add_reports(spark, _payloads(spark, folder), store)
+    return versions.read_versions(spark, store)
+
+
+def liquidity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return liquidity.liquidity_summary(_history(spark, folder))
+
+
+def build_test_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per drawn asset; the declared checks of the small tables are stored
+    beside them."""
+    small = new_run_dir(spark, "test-dataset")
+    source = {T.PRICE_HISTORY: _history(spark, folder), T.MARKET_SNAPSHOTS: _snapshots(spark, folder),
+              T.WATCHLIST: _watchlist(spark, folder)}
+    drawn = testsets.build_test_dataset(spark, source, small, TEST_SHARE_PERCENT)
+    data_quality_report(spark, small).write.parquet(f"{small}/data_quality_report.parquet")
+    return drawn
+
+
 # Expected-result SQL -----------------------------------------------------------
 
 _SQL_DIR = Path(__file__).with_name("sql")
@@ -408,6 +437,16 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return S.complete_bars(spark, f"{root}/bars")
 
 
+def stream_landing_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdue responses, after the continuous job consumed both streams."""
+    root = new_run_dir(spark, "stream-alerts")
+    S.run_until_caught_up(alerts.start_landing_alerts(
+        S.table_stream(spark, f"{folder}/{T.PAYLOADS}.parquet", S.PAYLOAD_SCHEMA),
+        S.table_stream(spark, f"{folder}/{T.LANDINGS}.parquet", alerts.LANDING_SCHEMA),
+        f"{root}/states", f"{root}/checkpoint"))
+    return alerts.landing_alerts(spark, f"{root}/states")
+
+
 # Learned views ---------------------------------------------------------------
 
 def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
