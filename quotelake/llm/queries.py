@@ -61,8 +61,8 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
-    path, by_rank = token_files.write_token_files(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), END_ID)
-    return token_files.read_token_files(spark, path, by_rank, digest=True).withColumnRenamed("ids", "ids_crc32")
+    path = token_files.write_token_files(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), END_ID)
+    return token_files.read_token_files(spark, path, digest=True).withColumnRenamed("ids", "ids_crc32")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from quotelake.session import new_run_dir
 
+RANK_SCHEMA = "rank long, id long"
 BLOCK_SCHEMA = ("part int, before long, doc_ids array<long>, lengths array<long>, "
                 "control binary, data binary")
 # Ids gathered before a block is closed.
@@ -215,13 +216,13 @@ def _pack(batches: Iterator[pa.RecordBatch], kind: str, ranks) -> Iterator[pa.Re
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int,
-                      path: str | None = None) -> tuple[str, np.ndarray]:
+                      path: str | None = None) -> str:
     """Encode ``text`` of every row, append ``end_id`` and write the blocks.
 
     ``tokenizer`` is the path of a tokenizers file on every machine. Returns
-    the folder written (a new one below the checkpoint folder unless ``path``
-    names one) and the ids by rank, which readers need. Null texts count as
-    empty. Rows without doc_id come first; rows with equal doc_id are ordered
+    the folder written: a new one below the checkpoint folder unless ``path``
+    names one. It holds the ``blocks`` and the ids by rank (``ranks``), so it is
+    all that a reader needs. Null texts count as empty. Rows without doc_id come first; rows with equal doc_id are ordered
     by text. Other columns are ignored. The texts are encoded once; ranks need
     the counts of all ids, so the plain ids wait in an intermediate table.
     """
@@ -242,9 +243,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int,
     ranks = np.zeros(int(by_rank.max()) + 1 if len(by_rank) else 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     path = path or new_run_dir(spark, "token-files")
+    ranked = [(rank, int(token)) for rank, token in enumerate(by_rank)]
+    spark.createDataFrame(ranked, RANK_SCHEMA).coalesce(1).write.parquet(f"{path}/ranks")
     raw.mapInArrow(partial(_pack, kind=kind, ranks=spark.sparkContext.broadcast(ranks)),
-                   BLOCK_SCHEMA).write.option("compression", "none").parquet(path)
-    return path, by_rank
+                   BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
+    return path
 
 
 def _read(batches: Iterator[pa.RecordBatch], order, starts: dict[int, int],
@@ -263,11 +266,14 @@ def _read(batches: Iterator[pa.RecordBatch], order, starts: dict[int, int],
                 pa.array(lengths), values], ["doc_id", "start", "n_tokens", "ids"])
 
 
-def read_token_files(spark, path: str, order: np.ndarray, digest: bool = False) -> DataFrame:
+def read_token_files(spark, path: str, digest: bool = False) -> DataFrame:
     """Read the blocks back: ``doc_id``, ``start`` (ids of all documents before
     it), ``n_tokens`` and ``ids``, or with ``digest`` the unsigned CRC-32 of
     the ids as little-endian 32-bit integers."""
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
+    # At most one row per token of the vocabulary.
+    ranks = spark.read.schema(RANK_SCHEMA).parquet(f"{path}/ranks").orderBy("rank").toArrow()
+    order = ranks["id"].to_numpy().astype(np.uint32)
     # One row per part, as many as the writing job had tasks.
     totals = blocks.groupBy("part").agg(F.sum(F.aggregate(
         "lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n")).orderBy("part").collect()
