@@ -52,7 +52,8 @@ def add_reports(spark: SparkSession, payloads: DataFrame, store: str) -> int:
     known = daystore.read_version(spark, f"{store}/reports", folders=[daystore.day_folder(d) for d in days])
     n_new = new.count()
     if known is not None:
-        n_new = new.join(known, [*POINT, "fetched_at", "payload_id"], "left_anti").count()
+        # Not broadcast: a small file can hold very many reports.
+        n_new = new.join(known.hint("merge"), [*POINT, "fetched_at", "payload_id"], "left_anti").count()
         new = _deciding(known.unionByName(new))
     if n_new:
         new = checkpointed(new)

@@ -58,6 +58,22 @@ def test_stream_merge_equals_batch_merge(spark, sf0001):
     assert _rows(streamed) == _rows(batch)
 
 
+def test_stream_merge_works_without_broadcasts(spark, scratch):
+    """Keys of new points can be too many for one machine."""
+    spark.createDataFrame([("a", "2025-01-01", 5.0, None, None, "USD", 1735689600000)], S.HISTORY_SCHEMA).write.parquet(
+        f"{scratch}/price_history.parquet")
+    # One made-up response that replaces the point and adds one.
+    body = '{"prices": [[1735689600000, 6], [1735776000000, 7]], "market_caps": [], "total_volumes": []}'
+    (spark.createDataFrame([(1, "market_chart", "a", "usd", 1, None, body)], S.PAYLOAD_SCHEMA)
+     .withColumn("fetched_at", F.timestamp_seconds(F.lit(1))).write.parquet(f"{scratch}/payloads.parquet"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        merged = queries.stream_history_merge(spark, scratch)
+        assert sorted(r.price for r in merged.collect()) == [6, 7]
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_running_aggregates_match_batch(spark, sf001):
     hist = T.load(spark, sf001, T.PRICE_HISTORY)
     latest = {(r.asset_id, r.vs_currency): r for r in
