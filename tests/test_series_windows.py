@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.series import chunked_frame, drop_halo
+from quotelake.operators.series import attach_per_key, chunked_frame, drop_halo
 
 KEYS = ["asset_id", "vs_currency"]
 ORDER = ["day", "ms", "v"]
@@ -64,3 +64,12 @@ def test_per_key_join_broadcasts_only_under_the_limit(spark, limit):
     assert joined.groupBy("k").agg(F.max("v")).count() == 3
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert ("broadcast" in plan.lower()) == (limit > 0)
+
+
+def test_many_keys_are_not_broadcast(spark):
+    rows = spark.range(100).selectExpr("id % 10 as k", "id")
+    per_key = spark.range(10).selectExpr("id as k", "id * 2 as twice")
+    for limit, kind in ((9, "SortMergeJoin"), (10, "BroadcastHashJoin")):
+        joined = attach_per_key(rows, per_key, ["k"], limit)
+        assert joined.where("twice = 2 * k").count() == 100
+        assert kind in joined._jdf.queryExecution().executedPlan().toString()
