@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.functions.casts import strict_decimal
 from quotelake.functions.decimals import mean_nine_places, pct_change, with_mean, with_pct_change
 from quotelake.operators.models import point_anomalies
 from quotelake.plans import queries
@@ -47,6 +48,23 @@ def test_exact_at_every_size(spark):
             assert r.m == nine(context.divide(a, Decimal(n))), (a, n)
 
 
+def test_means_of_small_and_large_sums(spark):
+    sums = ["-0.000000005", "0.000000005", "999999999.999999999", "1000000000", "-1000000000.000000001", "7", None]
+    rows = spark.createDataFrame([(s and Decimal(s), n) for s in sums for n in (0, 2, 7)], "s decimal(38,9), n bigint")
+    for r in with_mean(rows, F.col("s"), F.col("n"), "m").collect():
+        want = (r.s / r.n).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP) if r.n and r.s is not None else None
+        assert r.m == want, r
+
+
+def test_doubles_are_staged_by_their_shortest_text(spark):
+    random.seed(5)
+    values = [float(f"{random.uniform(-1, 1) * 10.0**random.randint(-8, 25):.{random.randint(1, 15)}g}") for _ in range(3000)]
+    values += [72162072492349000.0, 2e-3, 1e23, 0.0, 5e-10, 4.9e-324, 123456789012345.6, 9007199254740993.0]
+    found = spark.createDataFrame([(v,) for v in values], "v double").select("v", strict_decimal("v").alias("d"))
+    for r in found.collect():
+        assert r.d == Decimal(repr(r.v)).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP, context=Context(prec=60)), r
+
+
 def test_failed_replacement_keeps_the_old_history(spark, sf0001, scratch):
     history = spark.read.parquet(f"{sf0001}/price_history.parquet")
     store = os.path.join(scratch, "store")
