@@ -21,6 +21,7 @@ data     binary  the numbers
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -38,8 +39,15 @@ BLOCK_SCHEMA = ("part int, before long, doc_ids array<long>, lengths array<long>
                 "control binary, data binary")
 # Ids gathered before a block is closed.
 BLOCK_IDS = 1 << 19
-# Words whose ids a worker remembers before it starts afresh.
+# Words whose ids a worker remembers. Once it holds half of them, those not met
+# again among the next half are forgotten.
 MEMO_WORDS = 400_000
+# New words that are encoded as one text.
+LINE_WORDS = 50
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isascii() and c.isalnum() or c >= "À" and c.isalpha())
+WIDE_SPACE = re.compile(r" (?=\s|\Z)")
+LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 
 # How many bytes each of the four numbers of a control byte takes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
@@ -73,8 +81,9 @@ class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer of the tokenizers library.
 
     A space before a visible character always begins a new piece of the
-    tokenizer's split, so text can be encoded word by word and repeated words
-    are looked up. Texts where a space is followed by more white space, or that
+    tokenizer's split, and a line break between visible characters is a piece of
+    its own. Text can therefore be encoded word by word, and repeated words are
+    looked up. Texts where a space is followed by more white space, or that
     hold a special token, go to the tokenizer whole.
     """
 
@@ -86,61 +95,61 @@ class WordEncoder:
         self.size = size = self.tokenizer.get_vocab_size()
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ")
                                 for i in range(size)])
-        self.forget()
-
-    def forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.flat = np.zeros(0, np.uint16 if len(self.begins) <= 65536 else np.uint32)
-        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.kind = np.dtype(np.uint16 if size <= 65536 else np.uint32)
+        # Ids of each word; words after a line break begin with it.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # Ids of punctuation behind a letter.
+        self.marks: dict[str, bytes] = {}
 
     def plain(self, texts: list[str]) -> list[np.ndarray]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
-        return [np.array(e.ids, self.flat.dtype)
+        return [np.array(e.ids, self.kind)
                 for e in encode(texts, add_special_tokens=False)]
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words, all in one text, and remember their ids."""
-        words = list(words)
-        ids = self.plain([" " + " ".join(words)])[0]
-        starts = np.flatnonzero(self.begins[ids])
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
-        self.starts = np.concatenate([self.starts, starts + len(self.flat)])
-        self.sizes = np.concatenate([self.sizes, np.diff(np.append(starts, len(ids)))])
-        self.flat = np.concatenate([self.flat, ids])
+        """Encode new words, nearly all in long lines, and remember their ids."""
+        # Marks behind a letter or digit are pieces of their own.
+        heads = {w: head for w in words if (head := w.rstrip(MARKS)) != w and head[-1:] in LETTERS and head}
+        tails = {w[len(head):] for w, head in heads.items()}.difference(self.marks)
+        self.marks.update(zip(tails, (ids.tobytes() for ids in self.plain(list(tails)))))
+        plain = words.difference(heads).union(heads.values()).difference(self.known)
+        # White space at a word's end would run into the next word's line break.
+        alone = [w for w in plain if w[-1].isspace()]
+        for word, ids in zip(alone, self.plain([w if w[0] == "\n" else " " + w for w in alone])):
+            self.known[word] = ids.tobytes()
+        plain = list(plain.difference(alone))
+        ids = np.concatenate([np.zeros(0, self.kind), *self.plain([
+            " " + " ".join(plain[i:i + LINE_WORDS]) for i in range(0, len(plain), LINE_WORDS)])])
+        starts = (np.flatnonzero(self.begins[ids]) * self.kind.itemsize).tolist()
+        data = ids.tobytes()
+        for word, start, end in zip(plain, starts, [*starts[1:], len(data)]):
+            # The space before a line break is a token of its own.
+            self.known[word] = data[start + self.kind.itemsize * (word[0] == "\n"):end]
+        for word, head in heads.items():
+            self.known[word] = self.known[head] + self.marks[word[len(head):]]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
-        if len(self.index) > MEMO_WORDS:
-            self.forget()
-        split: list[list[str] | None] = []
-        whole: list[str] = []
-        new: set[str] = set()
+        if len(self.known) > MEMO_WORDS // 2:
+            self.known, self.older, self.marks = {}, self.known, {}
+        heads, rests = [], []
         for text in texts:
-            # The first word has no space before it.
-            first, *words = text.split(" ")
-            own = set(words)
-            if any(not w or w[0].isspace() for w in own) or any(token in text for token in self.special):
-                split.append(None)
-                whole.append(text)
+            if WIDE_SPACE.search(text) or any(token in text for token in self.special):
+                head, words = text, []
             else:
-                split.append(words)
-                whole.append(first)
-                new |= own.difference(self.index)
-        if new:
-            self.learn(new)
-        heads = self.plain(whole)
-        parts, counts = [], []
-        for head, words in zip(heads, split):
-            parts.append(head)
-            counts.append(len(head))
-            if words:
-                at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-                size = self.sizes[at]
-                ends = np.cumsum(size)
-                parts.append(self.flat[np.arange(ends[-1]) + np.repeat(
-                    self.starts[at] - ends + size, size)])
-                counts[-1] += int(ends[-1])
-        return np.concatenate([self.flat[:0], *parts]), np.array(counts, np.int64)
+                # The first word has no space before it.
+                head, *words = LINE_BREAK.sub(" \n", text).split(" ")
+            heads.append(head)
+            rests.append(words)
+        new = set().union(*rests).difference(self.known)
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(again)
+        self.learn(new.difference(again))
+        parts = [b"".join([head.tobytes(), *map(self.known.__getitem__, words)])
+                 for head, words in zip(self.plain(heads), rests)]
+        return (np.frombuffer(b"".join(parts), self.kind),
+                np.array([len(part) // self.kind.itemsize for part in parts], np.int64))
 
 
 _encoders: dict[str, WordEncoder] = {}
